@@ -205,20 +205,22 @@ def known_article_ids(articles: DataFrame, changes: DataFrame) -> DataFrame:
     return articles.select("article_id").unionByName(inserted)
 
 
-LINE_CHECKS = [
-    ("missing_quantity", F.col("quantity").isNull()),
-    ("negative_quantity", F.col("quantity") < 0),
-    ("missing_price", F.col("unit_price").isNull()),
-    ("unknown_article", ~F.col("__known_article")),
-    ("unknown_purchase", ~F.col("__known_purchase")),
-]
+def line_checks() -> list[tuple[str, Column]]:
+    """Ingest checks of a purchase line, in the order their reasons are reported."""
+    return [
+        ("missing_quantity", F.col("quantity").isNull()),
+        ("negative_quantity", F.col("quantity") < 0),
+        ("missing_price", F.col("unit_price").isNull()),
+        ("unknown_article", ~F.col("__known_article")),
+        ("unknown_purchase", ~F.col("__known_purchase")),
+    ]
 
 
 def ingest_purchase_lines(lines: DataFrame, purchases: DataFrame, articles: DataFrame, changes: DataFrame) -> DataFrame:
     """Every distinct line with its status: the first failed check, or accepted."""
     checked = exists_in(distinct_lines(lines), "article_id", known_article_ids(articles, changes), "article_id", "__known_article")
     checked = exists_in(checked, "purchase_id", purchases, "purchase_id", "__known_purchase")
-    return checked.select(*LINE_COLUMNS, first_failure(LINE_CHECKS))
+    return checked.select(*LINE_COLUMNS, first_failure(line_checks()))
 
 
 # ---------------------------------------------------------------- jobs

@@ -1,0 +1,223 @@
+"""Per-key state for the stream rules that depend on earlier rows.
+
+Each operator is `groupBy(key).applyInPandasWithState`: Spark shuffles rows by
+key, hands each key's rows of a micro-batch to a Python function with that
+key's state, and checkpoints the state (one small row per key) with the query.
+Everything that can be computed row by row (tier validation, joins to static
+tables, repeated-delivery drops) is done before, in the JVM; the Python
+functions only sort a key's few new rows and update the state.
+"""
+
+from __future__ import annotations
+
+import json
+from decimal import Decimal
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from comptoir.functions.tiers import VALID_TIERS, canonical_tier, normalize_tier
+from comptoir.plans.quantities import CAP
+
+_NO_TIMEOUT = GroupStateTimeout.NoTimeout
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+# ---------------------------------------------------------------- catalog audit
+
+AUDIT_SCHEMA = (
+    "change_seq long, article_id long, label string, price decimal(12,2), cost decimal(12,2), "
+    "event_type string, operation_at timestamp"
+)
+_ARTICLE_STATE = "present boolean, label string, price string, cost string"
+
+
+def _dec(v):
+    return None if v is None else Decimal(v)
+
+
+def article_audit_stream(changes: DataFrame, articles: DataFrame, labels: dict) -> DataFrame:
+    """Audit rows (the old row of each applied update or delete) from a change stream.
+
+    State per article: whether it is present and its current values. The first
+    time an article is seen, its state starts from the static snapshot, carried
+    on each change by a stream-static join.
+    """
+    snapshot = articles.select(
+        "article_id",
+        F.lit(True).alias("snap_present"),
+        F.col("label").alias("snap_label"),
+        F.col("price").cast("string").alias("snap_price"),
+        F.col("cost").cast("string").alias("snap_cost"),
+    )
+    feed = changes.dropDuplicates(["change_seq"]).join(snapshot, "article_id", "left")
+    update_label, delete_label = labels["update"], labels["delete"]
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        rows = pd.concat(list(batches)).sort_values("change_seq")
+        if state.exists:
+            present, label, price, cost = state.get
+        else:
+            first = rows.iloc[0]
+            present = bool(_none(first["snap_present"]) or False)
+            label, price, cost = _none(first["snap_label"]), _none(first["snap_price"]), _none(first["snap_cost"])
+        out = []
+        for r in rows.itertuples(index=False):
+            new = (_none(r.label), None if _none(r.price) is None else str(r.price), None if _none(r.cost) is None else str(r.cost))
+            if r.op == "insert":
+                present, (label, price, cost) = True, new
+            elif r.op in ("update", "delete") and present:
+                out.append((r.change_seq, key[0], label, _dec(price), _dec(cost),
+                            update_label if r.op == "update" else delete_label, r.changed_at))
+                if r.op == "update":
+                    label, price, cost = new
+                else:
+                    present, label, price, cost = False, None, None, None
+        state.update((present, label, price, cost))
+        yield pd.DataFrame(out, columns=["change_seq", "article_id", "label", "price", "cost", "event_type", "operation_at"])
+
+    return feed.groupBy("article_id").applyInPandasWithState(apply, AUDIT_SCHEMA, _ARTICLE_STATE, "append", _NO_TIMEOUT)
+
+
+# ---------------------------------------------------------------- quantity cap
+
+CAP_SCHEMA = "purchase_id long, line_no int, article_id long, requested int, stored int"
+
+
+def cap_quantities_stream(lines: DataFrame, cap: int = CAP) -> DataFrame:
+    """The stored-quantity rule as written, with each article's stored total as state.
+
+    `lines` must already be free of repeated deliveries. Negative quantities
+    produce nothing. A key's rows are applied in (recorded_at, purchase_id,
+    line_no) order within each micro-batch; the source delivers them in that
+    order across micro-batches.
+    """
+    eligible = lines.where(F.col("quantity").isNull() | (F.col("quantity") >= 0)).select(
+        "purchase_id", "line_no", "article_id", "recorded_at", "quantity"
+    )
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        rows = pd.concat(list(batches)).sort_values(["recorded_at", "purchase_id", "line_no"])
+        p = state.get[0] if state.exists else None
+        out = []
+        for r in rows.itertuples(index=False):
+            q = None if pd.isna(r.quantity) else int(r.quantity)
+            if q is None:
+                stored = None
+            else:
+                if p is None or p >= cap or p + q <= cap:
+                    stored = min(q, cap)
+                elif q <= cap:
+                    stored = p
+                else:
+                    stored = p + q - cap
+                p = (p or 0) + stored
+            out.append((r.purchase_id, r.line_no, key[0], q, stored))
+        state.update((p,))
+        frame = pd.DataFrame(out, columns=["purchase_id", "line_no", "article_id", "requested", "stored"])
+        yield frame.astype({"requested": "Int32", "stored": "Int32"})
+
+    return eligible.groupBy("article_id").applyInPandasWithState(apply, CAP_SCHEMA, "p long", "append", _NO_TIMEOUT)
+
+
+# ---------------------------------------------------------------- transaction log
+
+COMMITTED_SCHEMA = "log_seq long, txn_id long, patron_id long, requested_tier string"
+_TXN_STATE = "ended boolean, pending string, savepoints string"
+
+
+def committed_changes_stream(log: DataFrame) -> DataFrame:
+    """Release a transaction's surviving tier changes when its commit arrives.
+
+    State per open transaction: pending changes and savepoints in force (JSON).
+    A rollback drops them; a transaction's end is remembered (a one-flag state)
+    so that rows logged after it are ignored.
+    """
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        rows = pd.concat(list(batches)).sort_values("log_seq")
+        if state.exists:
+            ended, pending, savepoints = state.get
+            pending, savepoints = json.loads(pending), json.loads(savepoints)
+        else:
+            ended, pending, savepoints = False, [], {}
+        out = []
+        for r in rows.itertuples(index=False):
+            if ended:
+                break
+            action, name = r.action, _none(r.savepoint)
+            if action == "change":
+                pid = None if pd.isna(r.patron_id) else int(r.patron_id)
+                pending.append([int(r.log_seq), pid, _none(r.requested_tier)])
+            elif action == "savepoint" and name is not None:
+                savepoints[name] = int(r.log_seq)
+            elif action == "rollback_to" and name in savepoints:
+                target = savepoints[name]
+                pending = [c for c in pending if c[0] < target]
+                savepoints = {k: v for k, v in savepoints.items() if v <= target}
+            elif action in ("commit", "rollback"):
+                if action == "commit":
+                    out.extend((seq, key[0], pid, tier) for seq, pid, tier in pending)
+                ended, pending, savepoints = True, [], {}
+        state.update((ended, json.dumps(pending), json.dumps(savepoints)))
+        frame = pd.DataFrame(out, columns=["log_seq", "txn_id", "patron_id", "requested_tier"])
+        yield frame.astype({"patron_id": "Int64"})
+
+    return log.groupBy("txn_id").applyInPandasWithState(apply, COMMITTED_SCHEMA, _TXN_STATE, "append", _NO_TIMEOUT)
+
+
+MOVES_SCHEMA = "tier string, delta long"
+_PATRON_STATE = "reset_seq long, reset_value string, invalid_seq long"
+
+
+def tier_moves_stream(committed: DataFrame, patrons: DataFrame) -> DataFrame:
+    """(tier, +1 / -1) moves caused by committed changes, patron by patron.
+
+    Only the latest resetting change (a valid or NULL request) and the latest
+    invalid request decide a patron's tier, so the state is three values and
+    changes may arrive in any order (a transaction that committed later may hold
+    older changes) with the same result as applying them in log order.
+    """
+    start = patrons.select("patron_id", normalize_tier(F.col("card_tier")).alias("start_tier"))
+    rows = committed.join(start, "patron_id", "inner").select(
+        "patron_id", "log_seq", "start_tier",
+        canonical_tier(F.col("requested_tier")).alias("wanted"),
+        F.col("requested_tier").isNull().alias("null_request"),
+    )
+    valid = set(VALID_TIERS)
+
+    def tier_of(start_tier, reset_seq, reset_value, invalid_seq):
+        base = reset_value if reset_seq is not None else start_tier
+        if invalid_seq is not None and invalid_seq > (reset_seq if reset_seq is not None else -1):
+            return base if base in valid else "inconnue"
+        return base
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        new = pd.concat(list(batches))
+        start_tier = _none(new["start_tier"].iloc[0])
+        reset_seq, reset_value, invalid_seq = state.get if state.exists else (None, None, None)
+        before = tier_of(start_tier, reset_seq, reset_value, invalid_seq)
+        for r in new.itertuples(index=False):
+            seq, wanted = int(r.log_seq), _none(r.wanted)
+            if bool(r.null_request) or wanted is not None:
+                if reset_seq is None or seq > reset_seq:
+                    reset_seq, reset_value = seq, wanted
+            elif invalid_seq is None or seq > invalid_seq:
+                invalid_seq = seq
+        state.update((reset_seq, reset_value, invalid_seq))
+        after = tier_of(start_tier, reset_seq, reset_value, invalid_seq)
+        moves = []
+        if before != after:
+            if before is not None:
+                moves.append((before, -1))
+            if after is not None:
+                moves.append((after, 1))
+        yield pd.DataFrame(moves, columns=["tier", "delta"])
+
+    return rows.groupBy("patron_id").applyInPandasWithState(apply, MOVES_SCHEMA, _PATRON_STATE, "append", _NO_TIMEOUT)
