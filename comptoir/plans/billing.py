@@ -25,7 +25,8 @@ from comptoir.functions.dates import month_start
 from comptoir.functions.money import MONEY, format_duration, hours_from_seconds, round_money
 from comptoir.functions.tiers import canonical_tier, normalize_tier
 from comptoir.operators.dedupe import distinct_by_key
-from comptoir.sources.storage import fresh_dir, write_and_read
+from comptoir.operators.validation import exists_in, first_failure
+from comptoir.sources.storage import fresh_dir, merge_into_versions, write_and_read
 from comptoir.sources.tables import read_table
 
 # Price factor per loyalty tier (10%, 5% and 2% off), and the extra factor for
@@ -211,6 +212,21 @@ def duration_quantiles(interventions: DataFrame, technicians: DataFrame, accurac
     )
 
 
+def ingest_interventions(interventions: DataFrame, technicians: DataFrame, patrons: DataFrame) -> DataFrame:
+    """Every distinct intervention with its status: open, negative_duration,
+    unknown_technician, unknown_client (first that applies) or accepted."""
+    visits = distinct_by_key(interventions, ["intervention_id"])
+    checked = exists_in(visits, "tech_id", technicians, "tech_id", "__known_tech")
+    checked = exists_in(checked, "patron_id", patrons, "patron_id", "__known_client")
+    checks = [
+        ("open", F.col("ended_at").isNull()),
+        ("negative_duration", F.col("ended_at") < F.col("started_at")),
+        ("unknown_technician", ~F.col("__known_tech")),
+        ("unknown_client", ~F.col("__known_client")),
+    ]
+    return checked.select("intervention_id", "tech_id", "patron_id", "started_at", "ended_at", first_failure(checks))
+
+
 def bills_for_keys(bills: DataFrame, keys: DataFrame) -> DataFrame:
     """Bills of the interventions named by (tech_id, started_at) pairs."""
     wanted = keys.select("tech_id", "started_at").distinct()
@@ -226,6 +242,14 @@ def merge_by_key(current: DataFrame | None, batch: DataFrame, key: str) -> DataF
     return kept.unionByName(incoming)
 
 
+def upsert_bills(spark: SparkSession, table_root: str, interventions: DataFrame, technicians, job_roles, companies, patrons) -> DataFrame:
+    """Bill a batch of arrived interventions and merge the bills into the bills
+    table by intervention_id. Batches may overlap or be applied again after a
+    stop; the table always holds one bill per intervention, the latest computed."""
+    bills = bill_interventions(interventions, technicians, job_roles, companies, patrons)
+    return merge_into_versions(spark, table_root, bills, "intervention_id")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -239,6 +263,20 @@ def bill_interventions_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_and_read(bills, out_dir or fresh_dir(spark, "bills"))
 
 
+def ingest_interventions_job(spark: SparkSession, data_dir: str, clean_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """Write accepted interventions to the clean table and the others, with their
+    reason, to quarantine; return every row with its status."""
+    tables = [read_table(spark, data_dir, n) for n in ("interventions", "technicians", "patrons")]
+    staged = write_and_read(ingest_interventions(*tables), fresh_dir(spark, "interventions_checked"))
+    staged.where(F.col("status") == "accepted").drop("status").write.mode("overwrite").parquet(
+        clean_dir or fresh_dir(spark, "interventions_clean")
+    )
+    staged.where(F.col("status") != "accepted").write.mode("overwrite").parquet(
+        quarantine_dir or fresh_dir(spark, "interventions_quarantine")
+    )
+    return staged
+
+
 def company_billing_totals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     bills = bill_interventions(*_inputs(spark, data_dir))
     totals = company_billing_totals(bills, read_table(spark, data_dir, "companies"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.clock import seconds_between, utc_instant
 from comptoir.functions.dates import invoice_due_date, last_saturday, month_start, monthly_periods
 from comptoir.functions.money import MONEY
+from comptoir.functions.sql_functions import register_date_functions
 from comptoir.operators.dedupe import distinct_by_key
 from comptoir.operators.validation import exists_in, first_failure
 from comptoir.sources.storage import fresh_dir, write_and_read
@@ -141,6 +142,22 @@ def daily_store_revenue(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_line_revenue(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, gross and net per store and sale date, over distinct lines of known
+    receipts; net is rounded once per group. The batch form of the revenue stream."""
+    one_minus = F.lit(1) - F.coalesce(F.col("discount"), F.lit(0).cast("decimal(3,2)"))
+    return (
+        distinct_lines(lines)
+        .join(purchases.select("purchase_id", "store_id", "discount"), "purchase_id", "inner")
+        .groupBy("store_id", F.col("purchased_at").cast("date").alias("sale_date"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(line_amount()).cast(MONEY).alias("gross"),
+            F.round(F.sum(line_amount() * one_minus), 2).cast(MONEY).alias("net"),
+        )
+    )
+
+
 def month_last_saturdays(purchases: DataFrame) -> DataFrame:
     """Last Saturday of every month holding a purchase."""
     months = purchases.select(month_start(F.col("purchased_at")).alias("month")).distinct()
@@ -255,6 +272,18 @@ def daily_store_revenue_job(spark, data_dir):
     return daily_store_revenue(*_pl(spark, data_dir))
 
 
+def purchase_date_calendar_job(spark, data_dir):
+    """Register month_last_saturday / invoice_due_date and apply them, from SQL,
+    to every distinct purchase date."""
+    register_date_functions(spark)
+    read_table(spark, data_dir, "purchases").createOrReplaceTempView("purchase_dates_source")
+    return spark.sql(
+        "SELECT purchase_date, month_last_saturday(purchase_date) AS last_saturday, "
+        "invoice_due_date(purchase_date) AS due_date "
+        "FROM (SELECT DISTINCT CAST(purchased_at AS DATE) AS purchase_date FROM purchase_dates_source)"
+    )
+
+
 def month_last_saturdays_job(spark, data_dir):
     return month_last_saturdays(read_table(spark, data_dir, "purchases"))
 

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -49,3 +50,38 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write to a fresh folder under the shared folder and read it back."""
     return write_and_read(df, fresh_dir(spark, name))
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest complete version of a versioned table, and its number (0 if none).
+
+    A versioned table is a folder of `version=N` sub-folders, each a full copy
+    written once and never changed. A version whose write failed holds no
+    committed data files, so it is never the newest readable one.
+    """
+    try:
+        every = spark.read.parquet(root)
+    except Exception as exc:  # a table not created yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None, 0
+        raise
+    newest = every.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None, 0
+    return every.where(F.col("version") == newest).drop("version"), int(newest)
+
+
+def merge_into_versions(spark: SparkSession, root: str, batch: DataFrame, key: str) -> DataFrame:
+    """Upsert `batch` into a versioned table by `key` and return the new version.
+
+    Rows of the batch replace rows with the same key, new keys are added. The
+    result is written as the next version rather than over the one being read,
+    so a stop in the middle leaves the previous version intact, and rerunning
+    the same batch gives the same rows again.
+    """
+    current, number = latest_version(spark, root)
+    incoming = batch.dropDuplicates([key])
+    merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+    path = f"{root}/version={number + 1:09d}"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)

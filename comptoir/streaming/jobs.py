@@ -104,9 +104,10 @@ def stream_ingest_purchase_lines_job(spark, data_dir, out_dir=None, max_files=No
 
     runner.run_until_caught_up(stream.writeStream.outputMode("append").foreachBatch(route), f"{base}/_checkpoint")
     clean_schema = stream.drop("status").schema
+    columns = stream.columns
     clean = spark.read.schema(clean_schema).parquet(f"{base}/clean").withColumn("status", F.lit("accepted"))
     quarantine = spark.read.schema(stream.schema).parquet(f"{base}/quarantine")
-    return clean.unionByName(quarantine)
+    return clean.select(*columns).unionByName(quarantine.select(*columns))
 
 
 # ---------------------------------------------------------------- running aggregates

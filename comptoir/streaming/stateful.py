@@ -25,8 +25,15 @@ from comptoir.plans.quantities import CAP
 _NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+def _missing_to_none():
+    """A NULL-normalizing helper defined per operator, so the state function
+    shipped to Python workers carries it by value and needs no import of this
+    package there."""
+
+    def none(v):
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+    return none
 
 
 # ---------------------------------------------------------------- catalog audit
@@ -38,10 +45,6 @@ AUDIT_SCHEMA = (
 _ARTICLE_STATE = "present boolean, label string, price string, cost string"
 
 
-def _dec(v):
-    return None if v is None else Decimal(v)
-
-
 def article_audit_stream(changes: DataFrame, articles: DataFrame, labels: dict) -> DataFrame:
     """Audit rows (the old row of each applied update or delete) from a change stream.
 
@@ -58,6 +61,10 @@ def article_audit_stream(changes: DataFrame, articles: DataFrame, labels: dict)
     )
     feed = changes.dropDuplicates(["change_seq"]).join(snapshot, "article_id", "left")
     update_label, delete_label = labels["update"], labels["delete"]
+    _none = _missing_to_none()
+
+    def _dec(v):
+        return None if v is None else Decimal(v)
 
     def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
         rows = pd.concat(list(batches)).sort_values("change_seq")
@@ -139,6 +146,7 @@ def committed_changes_stream(log: DataFrame) -> DataFrame:
     A rollback drops them; a transaction's end is remembered (a one-flag state)
     so that rows logged after it are ignored.
     """
+    _none = _missing_to_none()
 
     def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
         rows = pd.concat(list(batches)).sort_values("log_seq")
@@ -191,6 +199,7 @@ def tier_moves_stream(committed: DataFrame, patrons: DataFrame) -> DataFrame:
         F.col("requested_tier").isNull().alias("null_request"),
     )
     valid = set(VALID_TIERS)
+    _none = _missing_to_none()
 
     def tier_of(start_tier, reset_seq, reset_value, invalid_seq):
         base = reset_value if reset_seq is not None else start_tier
