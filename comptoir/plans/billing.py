@@ -346,3 +346,49 @@ COMPANY_TOTALS_SQL = (
     "FROM bills b LEFT JOIN companies c USING (company_id) WHERE b.company_id IS NOT NULL "
     "GROUP BY b.company_id, c.company_name"
 )
+
+# Reference SQL for the bills with their base amount and normalized tier.
+PRICED_SQL = BILLS_SQL.replace(
+    "FROM d\n",
+    "FROM d\n",
+).replace(
+    "AS DECIMAL(18,2)) AS total\nFROM d",
+    "AS DECIMAL(18,2)) AS total, CAST(base AS DECIMAL(18,2)) AS base, ended_at, norm_tier AS tier\nFROM d",
+).replace(
+    "THEN strip_accents(lower(p.card_tier)) END AS tier",
+    "THEN strip_accents(lower(p.card_tier)) END AS tier, iv.ended_at,\n"
+    "         CASE WHEN p.card_tier IS NULL THEN NULL\n"
+    "              WHEN strip_accents(lower(p.card_tier)) IN ('or', 'argent', 'bronze') THEN strip_accents(lower(p.card_tier))\n"
+    "              ELSE 'inconnue' END AS norm_tier",
+)
+
+WORKLOAD_SQL = (
+    "WITH b AS (" + PRICED_SQL + ") "
+    "SELECT tech_id, CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS interventions, "
+    "CAST(coalesce(sum(CASE WHEN duration_seconds >= 0 THEN duration_seconds END), 0) AS BIGINT) AS worked_seconds, "
+    "CAST(sum(CASE WHEN duration_seconds >= 0 THEN total END) AS DECIMAL(18,2)) AS billed "
+    "FROM b GROUP BY 1, 2"
+)
+
+COMPANY_TIER_MONTH_SQL = (
+    "WITH b AS (" + PRICED_SQL + ") "
+    "SELECT company_id, CAST(date_trunc('month', started_at) AS DATE) AS month, tier, count(*) AS bills, "
+    "CAST(sum(total) AS DECIMAL(18,2)) AS billed_total FROM b GROUP BY 1, 2, 3"
+)
+
+DISCOUNT_SAVINGS_SQL = (
+    "WITH b AS (" + PRICED_SQL + ") "
+    "SELECT tier, count(*) AS bills, CAST(sum(base) AS DECIMAL(18,2)) AS base_total, "
+    "CAST(sum(total) AS DECIMAL(18,2)) AS billed_total, CAST(sum(base) - sum(total) AS DECIMAL(18,2)) AS savings "
+    "FROM b WHERE total IS NOT NULL GROUP BY 1"
+)
+
+INGEST_INTERVENTIONS_SQL = """
+SELECT i.intervention_id, i.tech_id, i.patron_id, i.started_at, i.ended_at,
+  CASE WHEN i.ended_at IS NULL THEN 'open'
+       WHEN i.ended_at < i.started_at THEN 'negative_duration'
+       WHEN NOT EXISTS (SELECT 1 FROM technicians t WHERE t.tech_id = i.tech_id) THEN 'unknown_technician'
+       WHEN NOT EXISTS (SELECT 1 FROM patrons p WHERE p.patron_id = i.patron_id) THEN 'unknown_client'
+       ELSE 'accepted' END AS status
+FROM (SELECT DISTINCT * FROM interventions) i
+"""

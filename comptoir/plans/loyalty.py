@@ -246,3 +246,19 @@ def tier_counts_after_changes_job(spark, data_dir, out_dir=None):
 
 def patron_tier_history_job(spark, data_dir):
     return patron_tier_history(read_table(spark, data_dir, "patrons"), read_table(spark, data_dir, "txn_log"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables)
+
+_NORMALIZED_TIER_SQL = (
+    "CASE WHEN card_tier IS NULL THEN NULL "
+    "WHEN strip_accents(lower(card_tier)) IN ('or', 'argent', 'bronze') THEN strip_accents(lower(card_tier)) "
+    "ELSE 'inconnue' END"
+)
+
+NORMALIZE_TIERS_SQL = f"SELECT patron_id, {_NORMALIZED_TIER_SQL} AS card_tier, card_tier AS original_tier FROM patrons"
+
+TIER_COUNTS_SQL = (
+    f"SELECT tier, count(*) AS clients FROM (SELECT {_NORMALIZED_TIER_SQL} AS tier FROM patrons) "
+    "WHERE tier IS NOT NULL GROUP BY tier"
+)

@@ -103,3 +103,46 @@ def constraint_violations_job(spark, data_dir, out_dir=None):
 
 def referential_integrity_report_job(spark, data_dir):
     return referential_integrity_report(spark, data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables)
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'purchase_lines' AS table_name, 'duplicate_key' AS rule,
+       (SELECT count(*) FROM purchase_lines) - (SELECT count(*) FROM (SELECT DISTINCT purchase_id, line_no FROM purchase_lines)) AS violations
+UNION ALL SELECT 'interventions', 'duplicate_key',
+       (SELECT count(*) FROM interventions) - (SELECT count(DISTINCT intervention_id) FROM interventions)
+UNION ALL SELECT 'article_changes', 'duplicate_key',
+       (SELECT count(*) FROM article_changes) - (SELECT count(DISTINCT change_seq) FROM article_changes)
+UNION ALL SELECT 'purchase_lines', 'quantity_null', (SELECT count(*) FROM purchase_lines WHERE quantity IS NULL)
+UNION ALL SELECT 'purchase_lines', 'quantity_range', (SELECT count(*) FROM purchase_lines WHERE quantity < 0 OR quantity > 255)
+UNION ALL SELECT 'patrons', 'tier_null', (SELECT count(*) FROM patrons WHERE card_tier IS NULL)
+UNION ALL SELECT 'store_events', 'event_at_null', (SELECT count(*) FROM store_events WHERE event_at IS NULL)
+UNION ALL SELECT 'interventions', 'end_null', (SELECT count(*) FROM interventions WHERE ended_at IS NULL)
+UNION ALL SELECT 'interventions', 'end_before_start', (SELECT count(*) FROM interventions WHERE ended_at < started_at)
+UNION ALL SELECT 'technicians', 'role_null', (SELECT count(*) FROM technicians WHERE role_id IS NULL)
+UNION ALL SELECT 'purchases', 'discount_range', (SELECT count(*) FROM purchases WHERE discount < 0 OR discount > 1)
+"""
+
+_REF = (
+    "SELECT '{rel}' AS relation, count({col}) AS checked, "
+    "count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphans "
+    "FROM {child}"
+)
+
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
+    _REF.format(rel=f"{child}.{col}", col=col, child=child, pcol=pcol, parent=parent)
+    for child, col, parent, pcol in [
+        ("purchase_lines", "article_id",
+         "(SELECT article_id FROM articles UNION SELECT article_id FROM article_changes WHERE op = 'insert')", "article_id"),
+        ("purchase_lines", "purchase_id", "purchases", "purchase_id"),
+        ("purchases", "patron_id", "patrons", "patron_id"),
+        ("registrations", "patron_id", "patrons", "patron_id"),
+        ("interventions", "patron_id", "patrons", "patron_id"),
+        ("txn_log", "patron_id", "patrons", "patron_id"),
+        ("registrations", "event_name", "store_events", "event_name"),
+        ("interventions", "tech_id", "technicians", "tech_id"),
+        ("technicians", "role_id", "job_roles", "role_id"),
+        ("technicians", "company_id", "companies", "company_id"),
+    ]
+)

@@ -128,3 +128,19 @@ def allocate_quantity_budget_job(spark, data_dir):
 
 def quantity_cap_impact_job(spark, data_dir):
     return quantity_cap_impact(read_table(spark, data_dir, "purchase_lines"))
+
+
+# Reference SQL (DuckDB, raw tables) for the budget rule.
+ALLOCATE_BUDGET_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchase_lines),
+e AS (SELECT * FROM l WHERE quantity IS NULL OR quantity >= 0),
+p AS (
+  SELECT purchase_id, line_no, article_id, quantity AS requested,
+         coalesce(sum(quantity) OVER (PARTITION BY article_id ORDER BY recorded_at, purchase_id, line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+  FROM e
+)
+SELECT purchase_id, line_no, article_id, requested,
+       CAST(CASE WHEN requested IS NULL THEN NULL ELSE greatest(0, least(requested, 10 - prior)) END AS INTEGER) AS stored
+FROM p
+"""

@@ -318,3 +318,106 @@ def ingest_purchase_lines_job(spark, data_dir, clean_dir=None, quarantine_dir=No
     staged.where(F.col("status") == "accepted").drop("status").write.mode("overwrite").parquet(clean)
     staged.where(F.col("status") != "accepted").write.mode("overwrite").parquet(quarantine)
     return staged
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables)
+
+# Last Saturday of a date's month: the month's last day minus the days since
+# Saturday (DuckDB numbers Sunday 0 to Saturday 6).
+_LAST_SAT = "(last_day({d}) - CAST((dayofweek(last_day({d})) + 1) % 7 AS INTEGER))"
+_DUE = _LAST_SAT.format(d="(CAST(date_trunc('month', purchased_at) AS DATE) + INTERVAL 1 MONTH)")
+
+CREATE_INVOICES_SQL = (
+    "SELECT purchase_id, patron_id, purchased_at, discount, store_id, CAST(" + _DUE + " AS DATE) AS due_date FROM purchases"
+)
+
+MONTH_LAST_SATURDAYS_SQL = (
+    "SELECT month, CAST(" + _LAST_SAT.format(d="month") + " AS DATE) AS last_saturday "
+    "FROM (SELECT DISTINCT CAST(date_trunc('month', purchased_at) AS DATE) AS month FROM purchases)"
+)
+
+PURCHASE_DATE_CALENDAR_SQL = (
+    "SELECT purchase_date, CAST(" + _LAST_SAT.format(d="purchase_date") + " AS DATE) AS last_saturday, "
+    "CAST(" + _LAST_SAT.format(d="(CAST(date_trunc('month', purchase_date) AS DATE) + INTERVAL 1 MONTH)") + " AS DATE) AS due_date "
+    "FROM (SELECT DISTINCT CAST(purchased_at AS DATE) AS purchase_date FROM purchases)"
+)
+
+RECEIPT_TOTALS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchase_lines),
+r AS (SELECT purchase_id, count(*) AS lines, sum(unit_price * quantity) AS gross FROM l GROUP BY purchase_id)
+SELECT p.purchase_id, p.store_id, coalesce(r.lines, 0) AS lines, CAST(r.gross AS DECIMAL(18,2)) AS gross,
+       CAST(round(r.gross * (1 - coalesce(p.discount, 0)), 2) AS DECIMAL(18,2)) AS net
+FROM purchases p LEFT JOIN r USING (purchase_id)
+"""
+
+INVOICE_SCHEDULE_SQL = (
+    "WITH t AS (" + RECEIPT_TOTALS_SQL + "), i AS (SELECT t.*, CAST(" + _DUE + " AS DATE) AS due_date "
+    "FROM t JOIN purchases USING (purchase_id)) "
+    "SELECT due_date, store_id, count(*) AS invoices, CAST(sum(net) AS DECIMAL(18,2)) AS amount_due FROM i GROUP BY 1, 2"
+)
+
+DAILY_STORE_REVENUE_SQL = (
+    "WITH t AS (" + RECEIPT_TOTALS_SQL + ") "
+    "SELECT t.store_id, CAST(p.purchased_at AS DATE) AS sale_date, count(*) AS receipts, "
+    "CAST(sum(gross) AS DECIMAL(18,2)) AS gross, CAST(sum(net) AS DECIMAL(18,2)) AS net "
+    "FROM t JOIN purchases p USING (purchase_id) GROUP BY 1, 2"
+)
+
+DAILY_LINE_REVENUE_SQL = """
+SELECT p.store_id, CAST(l.purchased_at AS DATE) AS sale_date, count(*) AS lines,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(18,2)) AS gross,
+       CAST(round(sum(l.unit_price * l.quantity * (1 - coalesce(p.discount, 0))), 2) AS DECIMAL(18,2)) AS net
+FROM (SELECT DISTINCT * FROM purchase_lines) l JOIN purchases p USING (purchase_id)
+GROUP BY 1, 2
+"""
+
+DISTINCT_ARTICLES_SOLD_SQL = """
+WITH p AS (
+  SELECT CAST(m AS TIMESTAMP) AS period_start, CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) AS period_end
+  FROM generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(m)
+)
+SELECT p.period_start, p.period_end,
+       (SELECT count(DISTINCT article_id) FROM purchase_lines l
+        WHERE l.purchased_at >= p.period_start AND l.purchased_at < p.period_end) AS articles
+FROM p
+"""
+
+PURCHASE_KEY_COLLISIONS_SQL = """
+SELECT patron_id, purchased_at, count(*) AS receipts, min(purchase_id) AS first_purchase_id,
+       max(purchase_id) AS last_purchase_id
+FROM purchases WHERE patron_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+PATRONS_WITHOUT_PURCHASES_SQL = """
+SELECT patron_id, last_name, first_name, signed_up_at FROM patrons p
+WHERE NOT EXISTS (SELECT 1 FROM purchases b WHERE b.patron_id = p.patron_id)
+"""
+
+DEDUPE_LINES_SQL = "SELECT DISTINCT * FROM purchase_lines"
+
+LATE_LINES_SQL = """
+SELECT * FROM (
+  SELECT purchase_id, line_no, article_id, purchased_at, recorded_at,
+         CAST(trunc(epoch(recorded_at) - epoch(CAST(purchased_at AS TIMESTAMP))) AS BIGINT) AS delay_seconds
+  FROM (SELECT DISTINCT * FROM purchase_lines)
+) WHERE delay_seconds > 86400
+"""
+
+ARTICLE_SALES_SUMMARY_SQL = """
+SELECT article_id, count(*) AS lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(sum(unit_price * quantity) AS DECIMAL(18,2)) AS revenue, count(DISTINCT purchase_id) AS receipts,
+       min(purchased_at) AS first_sold_at, max(purchased_at) AS last_sold_at
+FROM (SELECT DISTINCT * FROM purchase_lines) GROUP BY article_id
+"""
+
+INGEST_LINES_SQL = """
+SELECT l.*,
+  CASE WHEN quantity IS NULL THEN 'missing_quantity'
+       WHEN quantity < 0 THEN 'negative_quantity'
+       WHEN unit_price IS NULL THEN 'missing_price'
+       WHEN article_id NOT IN (SELECT article_id FROM articles UNION SELECT article_id FROM article_changes WHERE op = 'insert')
+            THEN 'unknown_article'
+       WHEN purchase_id NOT IN (SELECT purchase_id FROM purchases) THEN 'unknown_purchase'
+       ELSE 'accepted' END AS status
+FROM (SELECT DISTINCT * FROM purchase_lines) l
+"""
