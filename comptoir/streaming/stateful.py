@@ -87,7 +87,8 @@ def article_audit_stream(changes: DataFrame, articles: DataFrame, labels: dict)
                 else:
                     present, label, price, cost = False, None, None, None
         state.update((present, label, price, cost))
-        yield pd.DataFrame(out, columns=["change_seq", "article_id", "label", "price", "cost", "event_type", "operation_at"])
+        if out:
+            yield pd.DataFrame(out, columns=["change_seq", "article_id", "label", "price", "cost", "event_type", "operation_at"])
 
     return feed.groupBy("article_id").applyInPandasWithState(apply, AUDIT_SCHEMA, _ARTICLE_STATE, "append", _NO_TIMEOUT)
 
@@ -128,7 +129,8 @@ def cap_quantities_stream(lines: DataFrame, cap: int = CAP) -> DataFrame:
             out.append((r.purchase_id, r.line_no, key[0], q, stored))
         state.update((p,))
         frame = pd.DataFrame(out, columns=["purchase_id", "line_no", "article_id", "requested", "stored"])
-        yield frame.astype({"requested": "Int32", "stored": "Int32"})
+        if out:
+            yield frame.astype({"requested": "Int32", "stored": "Int32"})
 
     return eligible.groupBy("article_id").applyInPandasWithState(apply, CAP_SCHEMA, "p long", "append", _NO_TIMEOUT)
 
@@ -174,8 +176,9 @@ def committed_changes_stream(log: DataFrame) -> DataFrame:
                     out.extend((seq, key[0], pid, tier) for seq, pid, tier in pending)
                 ended, pending, savepoints = True, [], {}
         state.update((ended, json.dumps(pending), json.dumps(savepoints)))
-        frame = pd.DataFrame(out, columns=["log_seq", "txn_id", "patron_id", "requested_tier"])
-        yield frame.astype({"patron_id": "Int64"})
+        if out:
+            frame = pd.DataFrame(out, columns=["log_seq", "txn_id", "patron_id", "requested_tier"])
+            yield frame.astype({"patron_id": "Int64"})
 
     return log.groupBy("txn_id").applyInPandasWithState(apply, COMMITTED_SCHEMA, _TXN_STATE, "append", _NO_TIMEOUT)
 
@@ -227,6 +230,7 @@ def tier_moves_stream(committed: DataFrame, patrons: DataFrame) -> DataFrame:
                 moves.append((before, -1))
             if after is not None:
                 moves.append((after, 1))
-        yield pd.DataFrame(moves, columns=["tier", "delta"])
+        if moves:
+            yield pd.DataFrame(moves, columns=["tier", "delta"])
 
     return rows.groupBy("patron_id").applyInPandasWithState(apply, MOVES_SCHEMA, _PATRON_STATE, "append", _NO_TIMEOUT)
