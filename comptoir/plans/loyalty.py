@@ -234,9 +234,14 @@ def committed_transaction_changes_job(spark, data_dir):
     return committed_transaction_changes(read_table(spark, data_dir, "txn_log"))
 
 
-def guard_tier_updates_job(spark, data_dir, out_dir=None):
-    merged = guard_tier_updates(read_table(spark, data_dir, "patrons"), read_table(spark, data_dir, "txn_log"))
-    return write_and_read(merged, out_dir or fresh_dir(spark, "patron_tiers"))
+def guard_tier_updates_job(spark, data_dir, out_dir=None, patrons_dir=None):
+    """Merge each patron's tier after the committed changes into the patrons
+    table (written as a new table), and return patron_id, card_tier, changes."""
+    patrons = read_table(spark, data_dir, "patrons")
+    merged = write_and_read(guard_tier_updates(patrons, read_table(spark, data_dir, "txn_log")), out_dir or fresh_dir(spark, "patron_tiers"))
+    updated = patrons.drop("card_tier").join(merged.select("patron_id", "card_tier"), "patron_id", "left")
+    updated.select(*patrons.columns).write.mode("overwrite").parquet(patrons_dir or fresh_dir(spark, "patrons_merged"))
+    return merged
 
 
 def tier_counts_after_changes_job(spark, data_dir, out_dir=None):

@@ -34,13 +34,14 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a file stream: new files dropped in the folder are picked up.
 
-    If `<name>.parquet` is itself a folder of part files, it is watched; if it
-    is a single file, its parent folder is watched with a glob on the file name.
+    A table stored as a folder of part files (the usual layout on a cluster)
+    is watched directly. A table stored as a single local file is read by
+    watching its parent folder with a glob on the file name.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.load(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
+    return reader.load(path)
