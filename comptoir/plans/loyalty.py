@@ -11,7 +11,7 @@ commute, so the maintained table always equals a recount.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from comptoir.sources.storage import fresh_dir, write_and_read
 from comptoir.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1)
+DEFAULT_TIER_INSTANT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 CHANGE, SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK = "change", "savepoint", "rollback_to", "commit", "rollback"
 
 
@@ -122,6 +123,17 @@ def committed_transaction_changes(log: DataFrame) -> DataFrame:
     return changes.join(undone, "log_seq", "left_anti")
 
 
+def commit_times(log: DataFrame) -> DataFrame:
+    """(txn_id, committed_at): the logged time of each committed transaction's commit."""
+    return (
+        log.where(F.col("action").isin(COMMIT, ROLLBACK))
+        .groupBy("txn_id")
+        .agg(F.min_by(F.struct("action", "logged_at"), "log_seq").alias("end"))
+        .where(F.col("end.action") == COMMIT)
+        .select("txn_id", F.col("end.logged_at").alias("committed_at"))
+    )
+
+
 # ---------------------------------------------------------------- applying changes
 
 
@@ -145,15 +157,19 @@ def _applicable_changes(patrons: DataFrame, log: DataFrame) -> DataFrame:
     return committed_transaction_changes(log).join(known, "patron_id", "inner")
 
 
-def guard_tier_updates(patrons: DataFrame, log: DataFrame) -> DataFrame:
+def guard_tier_updates(patrons: DataFrame, log: DataFrame, committed_by=None) -> DataFrame:
     """Each patron's tier after all committed changes, and how many were addressed to it.
 
     Only the latest resetting change and the latest invalid request matter, so
     this is a plain aggregate per patron (no ordering of a patron's changes).
     """
     wanted, resets, invalid = _request_kinds(F.col("requested_tier"))
+    changes = _applicable_changes(patrons, log)
+    if committed_by is not None:
+        in_force = commit_times(log).where(F.col("committed_at") <= F.lit(committed_by).cast("timestamp"))
+        changes = changes.join(in_force.select("txn_id"), "txn_id", "left_semi")
     per_patron = (
-        _applicable_changes(patrons, log)
+        changes
         .groupBy("patron_id")
         .agg(
             F.count(F.lit(1)).alias("changes"),
@@ -171,6 +187,12 @@ def guard_tier_updates(patrons: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def patron_tier_as_of(patrons: DataFrame, log: DataFrame, as_of) -> DataFrame:
+    """Each patron's tier in force at the instant `as_of`: the guard applied to the
+    changes of transactions committed at or before it, in log order."""
+    return guard_tier_updates(patrons, log, committed_by=as_of).select("patron_id", "card_tier", "changes")
+
+
 def patron_tier_history(patrons: DataFrame, log: DataFrame) -> DataFrame:
     """Old, requested and new tier of every applied committed change."""
     wanted, resets, invalid = _request_kinds(F.col("requested_tier"))
@@ -249,6 +271,10 @@ def tier_counts_after_changes_job(spark, data_dir, out_dir=None):
     return write_and_read(counts, out_dir or fresh_dir(spark, "tier_counts"))
 
 
+def patron_tier_as_of_job(spark, data_dir, as_of=DEFAULT_TIER_INSTANT):
+    return patron_tier_as_of(read_table(spark, data_dir, "patrons"), read_table(spark, data_dir, "txn_log"), as_of)
+
+
 def patron_tier_history_job(spark, data_dir):
     return patron_tier_history(read_table(spark, data_dir, "patrons"), read_table(spark, data_dir, "txn_log"))
 

@@ -111,26 +111,39 @@ def cap_quantities_stream(lines: DataFrame, cap: int = CAP) -> DataFrame:
     )
 
     def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        rows = pd.concat(list(batches)).sort_values(["recorded_at", "purchase_id", "line_no"])
+        rows = pd.concat(list(batches))
+        rows = rows.sort_values(["recorded_at", "purchase_id", "line_no"], kind="stable")
         p = state.get[0] if state.exists else None
-        out = []
-        for r in rows.itertuples(index=False):
-            q = None if pd.isna(r.quantity) else int(r.quantity)
-            if q is None:
-                stored = None
-            else:
-                if p is None or p >= cap or p + q <= cap:
-                    stored = min(q, cap)
+        requested = rows["quantity"].astype("Int64")
+        stored = pd.array([None] * len(rows), dtype="Int64")
+        i = 0
+        # Sequential part: only until the article's stored total reaches the cap.
+        while i < len(rows) and (p is None or p < cap):
+            q = requested.iloc[i]
+            if not pd.isna(q):
+                q = int(q)
+                if p is None or p + q <= cap:
+                    value = min(q, cap)
                 elif q <= cap:
-                    stored = p
+                    value = p
                 else:
-                    stored = p + q - cap
-                p = (p or 0) + stored
-            out.append((r.purchase_id, r.line_no, key[0], q, stored))
+                    value = p + q - cap
+                stored[i] = value
+                p = (p or 0) + value
+            i += 1
+        # Saturated: every later line stores min(q, cap), and the total only grows.
+        if i < len(rows):
+            rest = requested.iloc[i:].clip(upper=cap)
+            stored[i:] = rest.array
+            p = p + int(rest.sum(skipna=True))
         state.update((p,))
-        frame = pd.DataFrame(out, columns=["purchase_id", "line_no", "article_id", "requested", "stored"])
-        if out:
-            yield frame.astype({"requested": "Int32", "stored": "Int32"})
+        yield pd.DataFrame({
+            "purchase_id": rows["purchase_id"].to_numpy(),
+            "line_no": rows["line_no"].to_numpy(),
+            "article_id": key[0],
+            "requested": requested.astype("Int32").array,
+            "stored": pd.array(stored, dtype="Int32"),
+        })
 
     return eligible.groupBy("article_id").applyInPandasWithState(apply, CAP_SCHEMA, "p long", "append", _NO_TIMEOUT)
 

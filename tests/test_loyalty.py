@@ -109,3 +109,22 @@ def test_odd_tables_match_direct_replay(spark, odd_dir):
         if t is not None:
             counts[t] = counts.get(t, 0) + 1
     assert {r.tier: r.clients for r in loyalty.tier_counts_after_changes(p, log).collect()} == counts
+
+
+def test_tier_as_of_bounds(spark, small_dir):
+    p, log = spark.read.parquet(f"{small_dir}/patrons.parquet"), spark.read.parquet(f"{small_dir}/txn_log.parquet")
+    early = {r.patron_id: r.card_tier for r in loyalty.patron_tier_as_of(p, log, dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc)).collect()}
+    start = {r.patron_id: r.card_tier for r in loyalty.normalize_patron_tiers(p).collect()}
+    assert early == start
+    late = {r.patron_id: r.card_tier for r in loyalty.patron_tier_as_of(p, log, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)).collect()}
+    assert late == {r.patron_id: r.card_tier for r in loyalty.guard_tier_updates(p, log).collect()}
+
+
+def test_tier_as_of_counts_only_transactions_committed_by_then(spark):
+    patrons = spark.createDataFrame([(1, "A", "a", "bronze", None)], PATRONS)
+    t = lambda h: dt.datetime(2024, 1, 1, h, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame(
+        [(1, 1, "change", None, 1, "or", t(1)), (2, 2, "change", None, 1, "argent", t(2)),
+         (3, 2, "commit", None, None, None, t(3)), (4, 1, "commit", None, None, None, t(5))], LOG)
+    at = lambda h: loyalty.patron_tier_as_of(patrons, log, t(h)).first().card_tier
+    assert (at(2), at(4), at(6)) == ("bronze", "argent", "argent")
