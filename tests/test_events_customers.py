@@ -75,3 +75,32 @@ def test_approximate_counts_within_five_percent(spark, medium_dir):
     for start, n in exact:
         assert (approx[start] == 0) == (n == 0)
         assert abs(approx[start] - n) <= 0.05 * n
+
+
+def test_spend_quantiles_are_observed_and_close(spark, medium_dir):
+    from comptoir.functions.tiers import normalize_tier
+    from pyspark.sql import functions as F
+
+    patrons = spark.read.parquet(f"{medium_dir}/patrons.parquet")
+    spend = customers.patron_spend(spark.read.parquet(f"{medium_dir}/purchases.parquet"),
+                                   spark.read.parquet(f"{medium_dir}/purchase_lines.parquet"))
+    values = {}
+    for r in patrons.select("patron_id", normalize_tier(F.col("card_tier")).alias("tier")).join(spend, "patron_id").collect():
+        if r.spend is not None:
+            values.setdefault(r.tier, []).append(r.spend)
+    for r in customers.approx_spend_quantiles_job(spark, medium_dir).collect():
+        vals = sorted(values[r.tier])
+        n = len(vals)
+        assert r.patrons == n
+        for q, got in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            ranks = [i for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_approx_distinct_patrons_within_five_percent(spark, medium_dir):
+    regs = spark.read.parquet(f"{medium_dir}/registrations.parquet").toPandas()
+    exact = regs.groupby("event_name")["patron_id"].nunique().to_dict()
+    got = {r.event_name: r.patrons_approx for r in events.approx_event_distinct_patrons_job(spark, medium_dir).collect()}
+    assert set(got) == set(exact)
+    for name, n in exact.items():
+        assert (got[name] == 0) == (n == 0) and abs(got[name] - n) <= 0.05 * n
