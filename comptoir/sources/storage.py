@@ -11,6 +11,7 @@ created once per session and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -52,6 +53,21 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return write_and_read(df, fresh_dir(spark, name))
 
 
+def newest_partition(spark: SparkSession, root: str, column: str) -> int | None:
+    """The largest integer value of a `column=N` folder under `root` holding
+    committed data files, read from the file listing (no data is scanned).
+    None when the folder does not exist or holds no data yet."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
+    values = [int(m.group(1)) for f in files if (m := pattern.search(f))]
+    return max(values) if values else None
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
     """The newest complete version of a versioned table, and its number (0 if none).
 
@@ -59,16 +75,10 @@ def latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, in
     written once and never changed. A version whose write failed holds no
     committed data files, so it is never the newest readable one.
     """
-    try:
-        every = spark.read.parquet(root)
-    except Exception as exc:  # a table not created yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None, 0
-        raise
-    newest = every.agg(F.max("version")).first()[0]
+    newest = newest_partition(spark, root, "version")
     if newest is None:
         return None, 0
-    return every.where(F.col("version") == newest).drop("version"), int(newest)
+    return spark.read.parquet(f"{root}/version={newest:09d}"), newest
 
 
 def merge_into_versions(spark: SparkSession, root: str, batch: DataFrame, key: str) -> DataFrame:

@@ -16,9 +16,10 @@ the current result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from comptoir.sources.storage import newest_partition
+
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -52,6 +53,8 @@ def write_each_epoch(stream: DataFrame, path: str, checkpoint: str, finish=None,
 
 
 def read_latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    every = spark.read.parquet(path)
-    latest = every.agg(F.max("epoch").alias("epoch"))
-    return every.join(latest, "epoch", "left_semi").drop("epoch")
+    """The result of the newest epoch, found from the file listing."""
+    newest = newest_partition(spark, path, "epoch")
+    if newest is None:
+        raise RuntimeError(f"no epoch has been written under {path}")
+    return spark.read.parquet(f"{path}/epoch={newest:012d}")
