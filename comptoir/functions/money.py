@@ -5,7 +5,6 @@ require. Every intermediate stays decimal; a Python float operand would turn the
 expression into a double.
 """
 
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +12,6 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 
-def dec(value: str | Decimal, precision: int = 5, scale: int = 2) -> Column:
-    """A decimal literal."""
-    return F.lit(Decimal(str(value))).cast(f"decimal({precision},{scale})")
-
-
 def hours_from_seconds(seconds: Column) -> Column:
     """seconds / 3600 rounded to 2 places, half away from zero, exactly."""
     quotient = seconds.cast("decimal(20,0)") / F.lit(3600).cast("decimal(4,0)")

@@ -26,11 +26,6 @@ def canonical_tier(tier: Column) -> Column:
     return expr
 
 
-def is_valid_tier(tier: Column) -> Column:
-    """True for a valid tier, False for any other non-NULL value, NULL for NULL."""
-    return F.when(tier.isNull(), F.lit(None)).otherwise(canonical_tier(tier).isNotNull())
-
-
 def normalize_tier(tier: Column) -> Column:
     """Valid tier in lower case; `inconnue` for other non-NULL values; NULL stays NULL."""
     return F.when(tier.isNull(), F.lit(None).cast("string")).otherwise(

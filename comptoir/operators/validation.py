@@ -18,13 +18,6 @@ def first_failure(checks: list[tuple[str, Column]], column: str = "status") -> C
     return expr.otherwise(F.lit(ACCEPTED)).alias(column)
 
 
-def split_by_status(df: DataFrame, column: str = "status") -> tuple[DataFrame, DataFrame]:
-    """(accepted rows without the status column, rejected rows with their reason)."""
-    accepted = df.where(F.col(column) == ACCEPTED).drop(column)
-    rejected = df.where(F.col(column) != ACCEPTED)
-    return accepted, rejected
-
-
 def exists_in(df: DataFrame, key: str, reference: DataFrame, ref_key: str, flag: str) -> DataFrame:
     """Add a boolean `flag`: does `key` match a value of `reference.ref_key`?
 

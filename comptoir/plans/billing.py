@@ -227,21 +227,6 @@ def ingest_interventions(interventions: DataFrame, technicians: DataFrame, patro
     return checked.select("intervention_id", "tech_id", "patron_id", "started_at", "ended_at", first_failure(checks))
 
 
-def bills_for_keys(bills: DataFrame, keys: DataFrame) -> DataFrame:
-    """Bills of the interventions named by (tech_id, started_at) pairs."""
-    wanted = keys.select("tech_id", "started_at").distinct()
-    return bills.join(wanted, ["tech_id", "started_at"], "left_semi")
-
-
-def merge_by_key(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Upsert: rows of `batch` replace rows of `current` with the same key; new keys are added."""
-    incoming = distinct_by_key(batch, [key])
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming)
-
-
 def upsert_bills(spark: SparkSession, table_root: str, interventions: DataFrame, technicians, job_roles, companies, patrons) -> DataFrame:
     """Bill a batch of arrived interventions and merge the bills into the bills
     table by intervention_id. Batches may overlap or be applied again after a

@@ -16,7 +16,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
 
