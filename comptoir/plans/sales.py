@@ -46,21 +46,36 @@ def period_frame(spark: SparkSession, periods: list[tuple] | None = None) -> Dat
     return spark.createDataFrame(list(periods), "period_start timestamp_ntz, period_end timestamp_ntz")
 
 
+def _period_months(periods: DataFrame) -> DataFrame:
+    """Each period with every calendar month it overlaps (its join buckets)."""
+    first = F.trunc(F.col("period_start").cast("date"), "month")
+    last = F.trunc((F.col("period_end") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), "month")
+    return periods.where(F.col("period_end") > F.col("period_start")).withColumn(
+        "month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    )
+
+
 def distinct_articles_sold(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """Distinct articles sold in each [period_start, period_end); 0 for an empty period.
 
-    Periods are a short user-given list: they are broadcast and each line is
-    matched against them (a range join on a broadcast side). The distinct count
-    is planned as an aggregate on (period, article) first, so a best-selling
-    article is reduced map-side before any shuffle.
+    A range join made an equi-join: each period is listed once per calendar
+    month it overlaps, lines are matched on their month (a hash join on a
+    broadcast side that is small, being a user-given list of periods), then
+    the exact bounds are checked. Each line meets only the periods of its own
+    month instead of every period. The distinct count is planned as an
+    aggregate on (period, article) first, so a best-selling article is reduced
+    map-side before any shuffle.
     """
-    p = F.broadcast(periods.select("period_start", "period_end").distinct())
-    sold = lines.select("article_id", "purchased_at").where(F.col("article_id").isNotNull())
-    hits = sold.join(
-        p, (sold["purchased_at"] >= p["period_start"]) & (sold["purchased_at"] < p["period_end"]), "inner"
+    p = periods.select("period_start", "period_end").distinct()
+    buckets = F.broadcast(_period_months(p))
+    sold = lines.select("article_id", "purchased_at", F.trunc(F.col("purchased_at").cast("date"), "month").alias("month")).where(
+        F.col("article_id").isNotNull()
+    )
+    hits = sold.join(buckets, "month", "inner").where(
+        (F.col("purchased_at") >= F.col("period_start")) & (F.col("purchased_at") < F.col("period_end"))
     )
     counts = hits.groupBy("period_start", "period_end").agg(F.count_distinct("article_id").alias("articles"))
-    return p.join(counts, ["period_start", "period_end"], "left").select(
+    return F.broadcast(p).join(counts, ["period_start", "period_end"], "left").select(
         "period_start", "period_end", F.coalesce(F.col("articles"), F.lit(0)).cast("long").alias("articles")
     )
 

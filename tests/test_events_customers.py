@@ -104,3 +104,22 @@ def test_approx_distinct_patrons_within_five_percent(spark, medium_dir):
     assert set(got) == set(exact)
     for name, n in exact.items():
         assert (got[name] == 0) == (n == 0) and abs(got[name] - n) <= 0.05 * n
+
+
+def test_distinct_articles_for_odd_periods(spark, small_dir):
+    import pandas as pd
+
+    from comptoir.plans import sales
+
+    periods = [
+        (dt.datetime(2022, 3, 15, 12, 30), dt.datetime(2022, 5, 2, 0, 0)),
+        (dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1)),
+        (dt.datetime(2023, 6, 1), dt.datetime(2023, 6, 1)),
+        (dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(2024, 3, 1, 0, 0, 1)),
+        (dt.datetime(2019, 1, 1), dt.datetime(2019, 2, 1)),
+    ]
+    lines = pd.read_parquet(f"{small_dir}/purchase_lines.parquet")
+    got = {(r.period_start, r.period_end): r.articles for r in sales.distinct_articles_sold_job(spark, small_dir, periods).collect()}
+    for start, end in periods:
+        inside = lines[(lines.purchased_at >= start) & (lines.purchased_at < end)]
+        assert got[(start, end)] == inside.article_id.nunique()

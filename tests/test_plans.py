@@ -45,3 +45,8 @@ def test_fixed_dimensions_are_broadcast(spark, small_dir):
                                          ("interventions", "technicians", "job_roles", "companies", "patrons")])
     plan = _plan(bills)
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_period_range_join_is_an_equi_join(spark, small_dir):
+    plan = _plan(sales.distinct_articles_sold_job(spark, small_dir))
+    assert "NestedLoopJoin" not in plan and "BroadcastHashJoin" in plan, plan
