@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.functions.clock import wall_clock_literal
 from comptoir.functions.tiers import UNKNOWN_TIER, canonical_tier, normalize_tier
 from comptoir.operators.counts import apply_count_deltas
 from comptoir.sources.storage import fresh_dir, write_and_read
@@ -242,7 +243,7 @@ def incremental_tier_counts_job(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     """Patrons signed up before `cutoff` are the stored table; the rest arrive as
     a batch: appended to the stored patrons, counted by deltas, NULL tiers set aside."""
     patrons = read_table(spark, data_dir, "patrons")
-    before = F.col("signed_up_at") < F.lit(cutoff).cast("timestamp_ntz")
+    before = F.col("signed_up_at") < wall_clock_literal(cutoff)
     table = fresh_dir(spark, "patrons_table")
     patrons.where(before).write.mode("overwrite").parquet(table)
     counts = write_and_read(tier_counts(spark.read.parquet(table)), fresh_dir(spark, "tier_counts"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.clock import seconds_between, utc_instant
+from comptoir.functions.clock import seconds_between_instants, utc_instant
 from comptoir.functions.dates import invoice_due_date, last_saturday, month_start, monthly_periods
 from comptoir.functions.money import MONEY
 from comptoir.functions.sql_functions import register_date_functions
@@ -223,7 +223,7 @@ def article_sales_summary(lines: DataFrame) -> DataFrame:
 
 def late_line_report(lines: DataFrame, min_delay_seconds: int = 86400) -> DataFrame:
     """Lines loaded more than a day after the sale (the sale time read as UTC)."""
-    delay = seconds_between(utc_instant(F.col("purchased_at")), F.col("recorded_at"))
+    delay = seconds_between_instants(utc_instant(F.col("purchased_at")), F.col("recorded_at"))
     return (
         distinct_lines(lines)
         .select("purchase_id", "line_no", "article_id", "purchased_at", "recorded_at", delay.alias("delay_seconds"))
