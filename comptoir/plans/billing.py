@@ -26,7 +26,7 @@ from comptoir.functions.money import MONEY, format_duration, hours_from_seconds,
 from comptoir.functions.tiers import canonical_tier, normalize_tier
 from comptoir.operators.dedupe import distinct_by_key
 from comptoir.operators.validation import exists_in, first_failure
-from comptoir.sources.storage import fresh_dir, merge_into_versions, write_and_read
+from comptoir.sources.storage import fresh_dir, merge_into_partitions, write_and_read
 from comptoir.sources.tables import read_table
 
 # Price factor per loyalty tier (10%, 5% and 2% off), and the extra factor for
@@ -230,9 +230,16 @@ def ingest_interventions(interventions: DataFrame, technicians: DataFrame, patro
 def upsert_bills(spark: SparkSession, table_root: str, interventions: DataFrame, technicians, job_roles, companies, patrons) -> DataFrame:
     """Bill a batch of arrived interventions and merge the bills into the bills
     table by intervention_id. Batches may overlap or be applied again after a
-    stop; the table always holds one bill per intervention, the latest computed."""
+    stop; the table always holds one bill per intervention, the latest computed.
+
+    The table is partitioned by the month the intervention started (which never
+    changes for an intervention), so a batch rewrites only the months it
+    touches, not the whole table.
+    """
     bills = bill_interventions(interventions, technicians, job_roles, companies, patrons)
-    return merge_into_versions(spark, table_root, bills, "intervention_id")
+    bills = bills.withColumn("bill_month", F.date_format(F.col("started_at"), "yyyyMM").cast("int"))
+    table = merge_into_partitions(spark, table_root, bills, "intervention_id", "bill_month")
+    return table.select(*BILL_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs

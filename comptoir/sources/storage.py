@@ -52,45 +52,52 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return write_and_read(df, fresh_dir(spark, name))
 
 
-def newest_partition(spark: SparkSession, root: str, column: str) -> int | None:
-    """The largest integer value of a `column=N` folder under `root` holding
-    committed data files, read from the file listing (no data is scanned).
-    None when the folder does not exist or holds no data yet."""
+def _existing(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        files = spark.read.parquet(root).inputFiles()
+        return spark.read.parquet(root)
     except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
-    values = [int(m.group(1)) for f in files if (m := pattern.search(f))]
-    return max(values) if values else None
-
 
-def latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The newest complete version of a versioned table, and its number (0 if none).
 
-    A versioned table is a folder of `version=N` sub-folders, each a full copy
-    written once and never changed. A version whose write failed holds no
-    committed data files, so it is never the newest readable one.
-    """
-    newest = newest_partition(spark, root, "version")
-    if newest is None:
-        return None, 0
-    return spark.read.parquet(f"{root}/version={newest:09d}"), newest
+def newest_partition(spark: SparkSession, root: str, column: str) -> int | None:
+    """The largest integer value of a `column=N` folder under `root` holding
+    committed data files, read from the file listing (no data is scanned).
+    None when the folder does not exist or holds no data yet."""
+    table = _existing(spark, root)
+    if table is None:
+        return None
+    pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
+    values = [int(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f))]
+    return max(values) if values else None
 
 
-def merge_into_versions(spark: SparkSession, root: str, batch: DataFrame, key: str) -> DataFrame:
-    """Upsert `batch` into a versioned table by `key` and return the new version.
+def merge_into_partitions(spark: SparkSession, root: str, batch: DataFrame, key: str, partition: str) -> DataFrame:
+    """Upsert `batch` into a table partitioned by `partition`, by `key`.
 
-    Rows of the batch replace rows with the same key, new keys are added. The
-    result is written as the next version rather than over the one being read,
-    so a stop in the middle leaves the previous version intact, and rerunning
-    the same batch gives the same rows again.
+    A key must always fall in the same partition (true when the partition is
+    derived from values that never change for a key). Only the partitions the
+    batch touches are read and rewritten: their current rows minus the batch's
+    keys, plus the batch, are written to a staging folder and then replace
+    those partitions (dynamic partition overwrite). Rerunning a batch, also
+    after a stop half-way, gives the same table.
     """
-    current, number = latest_version(spark, root)
     incoming = batch.dropDuplicates([key])
-    merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-    path = f"{root}/version={number + 1:09d}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    current = _existing(spark, root)
+    if current is None:
+        merged = incoming
+    else:
+        touched = incoming.select(partition).distinct()
+        affected = current.join(touched, partition, "left_semi")
+        merged = affected.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+    stage = fresh_dir(spark, "merge-stage")
+    merged.write.partitionBy(partition).parquet(stage)
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(root)
+    )
+    return spark.read.parquet(root)

@@ -57,3 +57,25 @@ def test_quantiles_are_observed_and_close(spark, medium_dir):
             ranks = [i for i, v in enumerate(vals) if v == got]
             assert ranks, "quantile must be an observed value"
             assert min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_upsert_rewrites_only_touched_months(spark, small_dir):
+    import glob
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from comptoir.sources.tables import read_table
+
+    visits = read_table(spark, small_dir, "interventions")
+    statics = [read_table(spark, small_dir, n) for n in ("technicians", "job_roles", "companies", "patrons")]
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bills")
+    first = visits.where(F.col("started_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
+    later = visits.where(F.col("started_at") >= F.lit("2023-12-01").cast("timestamp_ntz"))
+    billing.upsert_bills(spark, root, first, *statics)
+    stamps = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/bill_month=2022*/*.parquet")}
+    billing.upsert_bills(spark, root, later, *statics)
+    table = billing.upsert_bills(spark, root, later, *statics)
+    assert stamps and all(os.path.getmtime(p) == t for p, t in stamps.items())
+    assert sorted(table.collect()) == sorted(billing.bill_interventions_job(spark, small_dir).collect())
