@@ -144,3 +144,41 @@ SELECT purchase_id, line_no, article_id, requested,
        CAST(CASE WHEN requested IS NULL THEN NULL ELSE greatest(0, least(requested, 10 - prior)) END AS INTEGER) AS stored
 FROM p
 """
+
+# Reference SQL (DuckDB, raw tables) for the rule as written: a recursive walk
+# over each article's lines in order, carrying the stored total.
+CAP_WRITTEN_SQL = """
+WITH RECURSIVE
+l AS (SELECT DISTINCT * FROM purchase_lines),
+e AS (
+  SELECT purchase_id, line_no, article_id, quantity AS requested,
+         row_number() OVER (PARTITION BY article_id ORDER BY recorded_at, purchase_id, line_no) AS rn
+  FROM l WHERE quantity IS NULL OR quantity >= 0
+),
+walk AS (
+  SELECT purchase_id, line_no, article_id, requested, rn,
+         CAST(least(requested, 10) AS BIGINT) AS stored,
+         CAST(least(requested, 10) AS BIGINT) AS total
+  FROM e WHERE rn = 1
+  UNION ALL
+  SELECT n.purchase_id, n.line_no, n.article_id, n.requested, n.rn,
+         CASE WHEN n.requested IS NULL THEN NULL
+              WHEN w.total IS NULL OR w.total >= 10 OR w.total + n.requested <= 10 THEN least(n.requested, 10)
+              WHEN n.requested <= 10 THEN w.total
+              ELSE w.total + n.requested - 10 END,
+         CASE WHEN n.requested IS NULL THEN w.total
+              ELSE coalesce(w.total, 0) +
+                   CASE WHEN w.total IS NULL OR w.total >= 10 OR w.total + n.requested <= 10 THEN least(n.requested, 10)
+                        WHEN n.requested <= 10 THEN w.total
+                        ELSE w.total + n.requested - 10 END END
+  FROM walk w JOIN e n ON n.article_id = w.article_id AND n.rn = w.rn + 1
+)
+SELECT purchase_id, line_no, article_id, requested, CAST(stored AS INTEGER) AS stored FROM walk
+"""
+
+QUANTITY_CAP_IMPACT_SQL = (
+    "WITH w AS (" + CAP_WRITTEN_SQL + "), b AS (" + ALLOCATE_BUDGET_SQL + ") "
+    "SELECT w.article_id, count(*) AS lines, CAST(coalesce(sum(w.requested), 0) AS BIGINT) AS requested, "
+    "CAST(coalesce(sum(w.stored), 0) AS BIGINT) AS stored_as_written, CAST(coalesce(sum(b.stored), 0) AS BIGINT) AS stored_budget "
+    "FROM w JOIN b USING (purchase_id, line_no) GROUP BY w.article_id"
+)
