@@ -146,7 +146,8 @@ FROM p
 """
 
 # Reference SQL (DuckDB, raw tables) for the rule as written: a recursive walk
-# over each article's lines in order, carrying the stored total.
+# over each article's lines in order, carrying the stored total. DuckDB's
+# least() skips NULLs, so a NULL request is handled before it.
 CAP_WRITTEN_SQL = """
 WITH RECURSIVE
 l AS (SELECT DISTINCT * FROM purchase_lines),
@@ -157,8 +158,8 @@ e AS (
 ),
 walk AS (
   SELECT purchase_id, line_no, article_id, requested, rn,
-         CAST(least(requested, 10) AS BIGINT) AS stored,
-         CAST(least(requested, 10) AS BIGINT) AS total
+         CAST(CASE WHEN requested IS NOT NULL THEN least(requested, 10) END AS BIGINT) AS stored,
+         CAST(CASE WHEN requested IS NOT NULL THEN least(requested, 10) END AS BIGINT) AS total
   FROM e WHERE rn = 1
   UNION ALL
   SELECT n.purchase_id, n.line_no, n.article_id, n.requested, n.rn,

@@ -48,7 +48,8 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> int:
     want = sorted_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
     if got != want:
-        extra = [r for r in got if r not in set(want)][:3]
-        missing = [r for r in want if r not in set(got)][:3]
+        got_set, want_set = set(got), set(want)
+        extra = [r for r in got if r not in want_set][:3]
+        missing = [r for r in want if r not in got_set][:3]
         raise AssertionError(f"rows differ; only in Spark: {extra}; only in SQL: {missing}")
     return len(got)
