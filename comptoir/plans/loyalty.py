@@ -294,3 +294,84 @@ TIER_COUNTS_SQL = (
     f"SELECT tier, count(*) AS clients FROM (SELECT {_NORMALIZED_TIER_SQL} AS tier FROM patrons) "
     "WHERE tier IS NOT NULL GROUP BY tier"
 )
+
+
+# Reference SQL (DuckDB, raw tables) for the statement log: a recursive walk of
+# each transaction in log order, carrying the savepoints in force (a MAP) and
+# the pending changes (a LIST), then a recursive walk of each patron's
+# committed changes in log order applying the update guard.
+_TXN_WALK = """
+t AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY log_seq) AS rn FROM txn_log),
+walk AS (
+  SELECT txn_id, 0::BIGINT AS rn, NULL::VARCHAR AS ended, NULL::TIMESTAMPTZ AS ended_at,
+         MAP {}::MAP(VARCHAR, BIGINT) AS sp, []::BIGINT[] AS pending
+  FROM (SELECT DISTINCT txn_id FROM txn_log)
+  UNION ALL
+  SELECT w.txn_id, t.rn,
+         CASE WHEN w.ended IS NULL AND t.action IN ('commit', 'rollback') THEN t.action ELSE w.ended END,
+         CASE WHEN w.ended IS NULL AND t.action IN ('commit', 'rollback') THEN t.logged_at ELSE w.ended_at END,
+         CASE WHEN w.ended IS NOT NULL OR t.savepoint IS NULL THEN w.sp
+              WHEN t.action = 'savepoint' THEN map_concat(map_from_entries(list_filter(map_entries(w.sp), lambda e: e.key <> t.savepoint)), MAP {t.savepoint: t.log_seq})
+              WHEN t.action = 'rollback_to' AND w.sp[t.savepoint] IS NOT NULL
+                   THEN map_from_entries(list_filter(map_entries(w.sp), lambda e: e.value <= w.sp[t.savepoint]))
+              ELSE w.sp END,
+         CASE WHEN w.ended IS NOT NULL THEN w.pending
+              WHEN t.action = 'change' THEN list_append(w.pending, t.log_seq)
+              WHEN t.action = 'rollback_to' AND t.savepoint IS NOT NULL AND w.sp[t.savepoint] IS NOT NULL
+                   THEN list_filter(w.pending, lambda x: x < w.sp[t.savepoint])
+              ELSE w.pending END
+  FROM walk w JOIN t ON t.txn_id = w.txn_id AND t.rn = w.rn + 1
+),
+final AS (SELECT w.* FROM walk w JOIN (SELECT txn_id, max(rn) AS rn FROM walk GROUP BY txn_id) m USING (txn_id, rn)),
+kept AS (SELECT unnest(pending) AS log_seq, ended_at AS committed_at FROM final WHERE ended = 'commit'),
+committed AS (SELECT t.log_seq, t.txn_id, t.patron_id, t.requested_tier, kept.committed_at FROM txn_log t JOIN kept USING (log_seq))"""
+
+COMMITTED_CHANGES_SQL = (
+    "WITH RECURSIVE" + _TXN_WALK + " SELECT log_seq, txn_id, patron_id, requested_tier FROM committed"
+)
+
+_GUARD_WALK = """,
+start AS (SELECT patron_id, """ + _NORMALIZED_TIER_SQL + """ AS start_tier FROM patrons),
+ch AS (
+  SELECT c.log_seq, c.patron_id, c.requested_tier,
+         CASE WHEN strip_accents(lower(c.requested_tier)) IN ('or', 'argent', 'bronze')
+              THEN strip_accents(lower(c.requested_tier)) END AS wanted,
+         row_number() OVER (PARTITION BY c.patron_id ORDER BY c.log_seq) AS rn
+  FROM committed c JOIN start USING (patron_id) {filter}
+),
+g AS (
+  SELECT patron_id, 0::BIGINT AS rn, start_tier AS tier, NULL::BIGINT AS log_seq,
+         NULL::VARCHAR AS old_tier, NULL::VARCHAR AS requested_tier
+  FROM start
+  UNION ALL
+  SELECT g.patron_id, ch.rn,
+         CASE WHEN ch.requested_tier IS NULL THEN NULL
+              WHEN ch.wanted IS NOT NULL THEN ch.wanted
+              WHEN g.tier IN ('or', 'argent', 'bronze') THEN g.tier
+              ELSE 'inconnue' END,
+         ch.log_seq, g.tier, ch.requested_tier
+  FROM g JOIN ch ON ch.patron_id = g.patron_id AND ch.rn = g.rn + 1
+),
+patron_final AS (SELECT g.* FROM g JOIN (SELECT patron_id, max(rn) AS rn FROM g GROUP BY patron_id) m USING (patron_id, rn))
+"""
+
+GUARD_TIER_UPDATES_SQL = (
+    "WITH RECURSIVE" + _TXN_WALK + _GUARD_WALK.format(filter="")
+    + " SELECT patron_id, tier AS card_tier, rn AS changes FROM patron_final"
+)
+
+PATRON_TIER_HISTORY_SQL = (
+    "WITH RECURSIVE" + _TXN_WALK + _GUARD_WALK.format(filter="")
+    + " SELECT log_seq, patron_id, old_tier, requested_tier, tier AS new_tier FROM g WHERE rn > 0"
+)
+
+TIER_COUNTS_AFTER_CHANGES_SQL = (
+    "WITH RECURSIVE" + _TXN_WALK + _GUARD_WALK.format(filter="")
+    + " SELECT tier, count(*) AS clients FROM patron_final WHERE tier IS NOT NULL GROUP BY tier"
+)
+
+TIER_AS_OF_SQL = (
+    "WITH RECURSIVE" + _TXN_WALK
+    + _GUARD_WALK.format(filter="WHERE c.committed_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'")
+    + " SELECT patron_id, tier AS card_tier, rn AS changes FROM patron_final"
+)
