@@ -292,11 +292,13 @@ def purchase_date_calendar_job(spark, data_dir):
     to every distinct purchase date."""
     register_date_functions(spark)
     read_table(spark, data_dir, "purchases").createOrReplaceTempView("purchase_dates_source")
-    return spark.sql(
+    calendar = spark.sql(
         "SELECT purchase_date, month_last_saturday(purchase_date) AS last_saturday, "
         "invoice_due_date(purchase_date) AS due_date "
         "FROM (SELECT DISTINCT CAST(purchased_at AS DATE) AS purchase_date FROM purchase_dates_source)"
     )
+    spark.catalog.dropTempView("purchase_dates_source")
+    return calendar
 
 
 def month_last_saturdays_job(spark, data_dir):
