@@ -123,3 +123,18 @@ def test_distinct_articles_for_odd_periods(spark, small_dir):
     for start, end in periods:
         inside = lines[(lines.purchased_at >= start) & (lines.purchased_at < end)]
         assert got[(start, end)] == inside.article_id.nunique()
+
+
+def test_ingest_rerun_replaces_its_output(spark, small_dir):
+    import os
+    import tempfile
+
+    from comptoir.plans import sales
+
+    base = tempfile.mkdtemp(prefix="run-")
+    clean, quarantine = os.path.join(base, "clean"), os.path.join(base, "quarantine")
+    first = sales.ingest_purchase_lines_job(spark, small_dir, clean, quarantine)
+    counts = (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count())
+    sales.ingest_purchase_lines_job(spark, small_dir, clean, quarantine)
+    assert (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()) == counts
+    assert sum(counts) == first.count()
