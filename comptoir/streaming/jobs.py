@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import MONEY
 from comptoir.operators.counts import apply_count_deltas
-from comptoir.plans import billing, events, loyalty, sales
+from comptoir.plans import billing, catalog, events, loyalty, sales
 from comptoir.plans.catalog import AUDIT_LABELS
 from comptoir.sources.storage import fresh_dir
 from comptoir.sources.tables import read_table, stream_table
@@ -110,6 +110,18 @@ def stream_ingest_purchase_lines_job(spark, data_dir, out_dir=None, max_files=No
     return clean.select(*columns).unionByName(quarantine.select(*columns))
 
 
+def price_discrepancies_stream(spark, data_dir, max_files=None) -> DataFrame:
+    """Arriving lines priced away from the list price in force at the sale: the
+    line stream, repeats dropped, as-of joined to the static table of catalog
+    versions built from the catalog snapshot and its change feed."""
+    history = catalog.article_price_history(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_changes"))
+    return catalog.mispriced_lines(dedupe_lines_stream(spark, data_dir, max_files), history)
+
+
+def stream_price_discrepancies_job(spark, data_dir, out_dir=None, max_files=None):
+    return _append_job(spark, price_discrepancies_stream(spark, data_dir, max_files), out_dir, "price_discrepancies_stream")
+
+
 # ---------------------------------------------------------------- running aggregates
 
 

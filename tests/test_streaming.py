@@ -49,6 +49,7 @@ CASES = [
     ("purchase_lines", streams.stream_ingest_purchase_lines_job, lambda s, d: sales.ingest_purchase_lines_job(s, d)),
     ("purchase_lines", streams.stream_dedupe_purchase_lines_job, lambda s, d: sales.dedupe_purchase_lines_job(s, d)),
     ("purchase_lines", streams.stream_cap_quantities_job, lambda s, d: quantities.cap_line_quantities_job(s, d)),
+    ("purchase_lines", streams.stream_price_discrepancies_job, lambda s, d: catalog.price_discrepancies_job(s, d)),
     ("patrons", streams.stream_validate_patrons_job, lambda s, d: loyalty.normalize_patron_tiers_job(s, d)),
     ("txn_log", streams.stream_committed_changes_job, lambda s, d: loyalty.committed_transaction_changes_job(s, d)),
     ("txn_log", streams.stream_tier_counts_job, lambda s, d: loyalty.tier_counts_after_changes_job(s, d)),
