@@ -138,3 +138,13 @@ def test_ingest_rerun_replaces_its_output(spark, small_dir):
     sales.ingest_purchase_lines_job(spark, small_dir, clean, quarantine)
     assert (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()) == counts
     assert sum(counts) == first.count()
+
+
+def test_fill_curve_weeks_and_running_total(spark):
+    ev = spark.createDataFrame([("e", dt.datetime(2024, 5, 31, 18), 1, NOW), ("undated", None, 1, NOW)], EVENTS)
+    regs = spark.createDataFrame(
+        [(1, 1, "e", dt.datetime(2024, 5, 1, 9)), (2, 2, "e", dt.datetime(2024, 5, 17, 9)),
+         (3, 3, "e", dt.datetime(2024, 5, 18, 9)), (4, 4, "e", dt.datetime(2024, 6, 2, 9)),
+         (5, 5, "E", dt.datetime(2024, 5, 30, 9)), (6, 6, "undated", dt.datetime(2024, 5, 1, 9))], REGS)
+    got = sorted((r.weeks_before, r.registrations, r.cumulative) for r in events.event_fill_curve(ev, regs).collect())
+    assert got == [(-1, 1, 4), (1, 1, 3), (2, 1, 2), (4, 1, 1)]
