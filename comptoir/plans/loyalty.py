@@ -64,37 +64,36 @@ def incremental_tier_counts(stored_counts: DataFrame, batch: DataFrame) -> DataF
 def _effective_rollbacks(control: DataFrame) -> DataFrame:
     """(txn_id, rollback_seq, target_seq) for every rollback_to that takes effect.
 
-    Folds each transaction's savepoint and rollback_to rows in log order
-    (changes are not part of the fold). State: savepoints in force, name ->
-    position. A savepoint replaces one of the same name; a rollback_to whose
-    name is in force records (its position, the savepoint's position) and
-    forgets the savepoints set after that savepoint; otherwise it does nothing.
-    The fold runs JVM-side on a sorted array of the transaction's control rows.
+    A rollback_to S can only return to the latest savepoint named S set before
+    it in its transaction (an earlier one of that name was replaced); a window
+    per (transaction, name) finds it, and a rollback_to with none does nothing.
+    That savepoint is still in force unless an earlier effective rollback,
+    placed after it, went back to a point before it (which forgets every
+    savepoint set in between). So each candidate is checked, in log order,
+    against the effective rollbacks found so far. Only candidate rollbacks are
+    gathered per transaction, never its changes or its other savepoints; the
+    check runs JVM-side on that sorted array.
     """
-    rows = F.array_sort(F.collect_list(F.struct("log_seq", "action", "savepoint")))
-    empty_map = F.create_map().cast("map<string,bigint>")
-    empty_out = F.array().cast("array<struct<rollback_seq:bigint,target_seq:bigint>>")
-    start = F.struct(empty_map.alias("sp"), empty_out.alias("out"))
-
-    def step(acc: Column, row: Column) -> Column:
-        sp, out = acc["sp"], acc["out"]
-        name, seq = row["savepoint"], row["log_seq"]
-        target = F.try_element_at(sp, name)
-        on_savepoint = F.struct(
-            F.map_concat(F.map_filter(sp, lambda k, v: k != name), F.create_map(name, seq)).alias("sp"), out.alias("out")
-        )
-        on_rollback = F.struct(
-            F.map_filter(sp, lambda k, v: v <= target).alias("sp"),
-            F.concat(out, F.array(F.struct(seq.alias("rollback_seq"), target.alias("target_seq")))).alias("out"),
-        )
-        return (
-            F.when(name.isNull(), acc)
-            .when(row["action"] == SAVEPOINT, on_savepoint)
-            .when(target.isNotNull(), on_rollback)
-            .otherwise(acc)
+    named = control.where(F.col("savepoint").isNotNull()).select(
+        "txn_id", "savepoint", "log_seq", (F.col("action") == SAVEPOINT).alias("is_set")
+    )
+    before = Window.partitionBy("txn_id", "savepoint").orderBy("log_seq").rowsBetween(Window.unboundedPreceding, -1)
+    latest_set = F.last(F.when(F.col("is_set"), F.col("log_seq")), ignorenulls=True).over(before)
+    candidates = (
+        named.withColumn("target_seq", latest_set)
+        .where(~F.col("is_set") & F.col("target_seq").isNotNull())
+        .select("txn_id", F.col("log_seq").alias("rollback_seq"), "target_seq")
+    )
+    rows = F.array_sort(F.collect_list(F.struct("rollback_seq", "target_seq")))
+    empty = F.array().cast("array<struct<rollback_seq:bigint,target_seq:bigint>>")
+
+    def step(effective: Column, cand: Column) -> Column:
+        forgotten = F.exists(
+            effective, lambda e: (e["rollback_seq"] > cand["target_seq"]) & (e["target_seq"] < cand["target_seq"])
         )
+        return F.when(forgotten, effective).otherwise(F.concat(effective, F.array(cand)))
 
-    folded = control.groupBy("txn_id").agg(F.aggregate(rows, start, step)["out"].alias("out"))
+    folded = candidates.groupBy("txn_id").agg(F.aggregate(rows, empty, step).alias("out"))
     return folded.select("txn_id", F.inline("out"))
 
 
