@@ -94,10 +94,10 @@ def merge_into_partitions(spark: SparkSession, root: str, batch: DataFrame, key:
     stage = fresh_dir(spark, "merge-stage")
     merged.write.partitionBy(partition).parquet(stage)
     (
-        spark.read.parquet(stage)
+        spark.read.schema(incoming.schema).parquet(stage)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(root)
     )
-    return spark.read.parquet(root)
+    return spark.read.schema(incoming.schema).parquet(root)

@@ -79,3 +79,21 @@ def test_upsert_rewrites_only_touched_months(spark, small_dir):
     table = billing.upsert_bills(spark, root, later, *statics)
     assert stamps and all(os.path.getmtime(p) == t for p, t in stamps.items())
     assert sorted(table.collect()) == sorted(billing.bill_interventions_job(spark, small_dir).collect())
+
+
+def test_upsert_accepts_empty_batches(spark, small_dir):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from comptoir.sources.tables import read_table
+
+    visits = read_table(spark, small_dir, "interventions")
+    statics = [read_table(spark, small_dir, n) for n in ("technicians", "job_roles", "companies", "patrons")]
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bills")
+    none = visits.where(F.lit(False))
+    assert billing.upsert_bills(spark, root, none, *statics).count() == 0
+    billing.upsert_bills(spark, root, visits, *statics)
+    table = billing.upsert_bills(spark, root, none, *statics)
+    assert sorted(table.collect()) == sorted(billing.bill_interventions_job(spark, small_dir).collect())
