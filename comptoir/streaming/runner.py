@@ -35,7 +35,14 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def read_files(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(path)
+    """The committed rows of a file sink; empty (with the stream's schema) when
+    the stream has not written anything yet."""
+    try:
+        return spark.read.schema(like.schema).parquet(path)
+    except Exception as exc:  # no micro-batch has written the sink yet
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], like.schema)
+        raise
 
 
 def _epoch_writer(path: str, finish=None):

@@ -73,3 +73,11 @@ def test_stream_equals_batch_across_restart(spark, odd_dir, table, stream_job, b
     want = sorted_rows(expected.collect())
     assert sorted_rows(got.select(*cols).collect()) == want
     assert sorted_rows(again.select(*cols).collect()) == want
+
+
+def test_stream_over_empty_source_returns_no_rows(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(src, "purchases.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
+    got = streams.stream_invoices_job(spark, src, out_dir=out)
+    assert got.count() == 0 and "due_date" in got.columns
