@@ -42,9 +42,9 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, ran
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, JOINED, ONE_LEFT, TWO_LEFT = range(8)
 
 #: Characters scanned at once, and distinct pieces remembered by a task.
-SCAN_CHARS, KEPT_PIECES = 1 << 20, 1 << 20
-#: Bytes from which on a queue of pairs beats looking through all of them.
-LONG_PIECE, NO_RANK = 100, 1 << 60
+SCAN_CHARS, KEPT_PIECES = 1 << 19, 1 << 19
+#: Pieces of so many bytes are merged one by one; and what pairs that don't merge have for a rank.
+LONG_PIECE, NO_RANK = 100, 1 << 30
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -124,34 +124,77 @@ class Merger(dict):
     """Piece to its token ids, as the bytes of 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
+        self.ranks, self.size = ranks, max(ranks.values()) + 1
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        pairs = {
+            ranks[token[:i]] * self.size + ranks[token[i:]]: rank
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
+        }
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([*map(pairs.get, self.keys.tolist()), NO_RANK], np.int64)
+        self.of_bytes = self.rank(np.repeat(self.bytes, 256), np.tile(self.bytes, 256))
+
+    def learn(self, pieces: set[str]) -> None:
+        """Merges pieces not seen before, short ones together."""
         if len(self) >= KEPT_PIECES:
             self.clear()
-        raw = piece.encode("utf-8", "surrogatepass")
-        whole = self.ranks.get(raw)
-        ids = [whole] if whole is not None else self.merge(raw) if len(raw) < LONG_PIECE else self.merge_long(raw)
-        self[piece] = packed = array("i", ids).tobytes()
-        return packed
-
-    def merge(self, raw: bytes) -> list[int]:
-        """Joins the pair of lowest rank, the leftmost first, until none is left."""
-        rank = self.ranks.get
-        parts = [raw[i : i + 1] for i in range(len(raw))]
-        pairs = [rank(raw[i : i + 2], NO_RANK) for i in range(len(raw) - 1)]
-        while pairs and (lowest := min(pairs)) < NO_RANK:
-            i = pairs.index(lowest)
-            parts[i] += parts.pop(i + 1)
-            del pairs[i]
-            if i < len(pairs):
-                pairs[i] = rank(parts[i] + parts[i + 1], NO_RANK)
-            if i:
-                pairs[i - 1] = rank(parts[i - 1] + parts[i], NO_RANK)
-        return [self.ranks[x] for x in parts]
+        short: dict[str, bytes] = {}
+        for piece in pieces.difference(self):
+            raw = piece.encode("utf-8", "surrogatepass")
+            if (whole := self.ranks.get(raw)) is not None:
+                self[piece] = array("i", [whole]).tobytes()
+            elif len(raw) < LONG_PIECE:
+                short[piece] = raw
+            else:
+                self[piece] = array("i", self.merge_long(raw)).tobytes()
+        if short:
+            self.update(zip(short, self.merge(list(short.values()))))
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.merged[at], NO_RANK)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """In each piece joins the pair of lowest rank, the leftmost first, until none
+        is left. One turn joins one pair in every piece that still has one."""
+        done: list[bytes] = [b""] * len(pieces)
+        raw = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = self.bytes[raw]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        names = np.arange(len(pieces))
+        begins = np.cumsum(lengths) - lengths
+        ranks = self.of_bytes[raw.astype(np.int64) * 256 + np.append(raw[1:], 0)]
+        ranks[begins + lengths - 1] = NO_RANK
+        while len(names):
+            lowest = np.minimum.reduceat(ranks, begins)
+            ready = lowest == NO_RANK
+            if ready.any():
+                packed = ids.astype("<i4").tobytes()
+                for name, a, n in zip(names[ready].tolist(), begins[ready].tolist(), lengths[ready].tolist()):
+                    done[name] = packed[4 * a : 4 * (a + n)]
+                stay = np.repeat(~ready, lengths)
+                ids, ranks, names, lengths, lowest = ids[stay], ranks[stay], names[~ready], lengths[~ready], lowest[~ready]
+                begins = np.cumsum(lengths) - lengths
+                if not len(names):
+                    break
+            owner = np.repeat(np.arange(len(names)), lengths)
+            found = np.flatnonzero(ranks == lowest[owner])
+            left = found[np.append(True, np.diff(owner[found]) > 0)]
+            ids[left] = lowest
+            keep = np.ones(len(ids), bool)
+            keep[left + 1] = False
+            last = left + 2 == begins + lengths
+            ids, ranks, lengths = ids[keep], ranks[keep], lengths - 1
+            left -= np.arange(len(left))
+            begins = np.cumsum(lengths) - lengths
+            ranks[left] = np.where(last, NO_RANK, self.rank(ids[left], ids[np.minimum(left + 1, len(ids) - 1)]))
+            before = left[left > begins]
+            ranks[before - 1] = self.rank(ids[before - 1], ids[before])
+        return done
 
     def merge_long(self, raw: bytes) -> list[int]:
-        """The same for long pieces, in time that grows little faster than they do."""
+        """The same for one long piece, in time that grows little faster than it does."""
         ranks, end = self.ranks, len(raw)
         after = list(range(1, end + 1))  # where the part that starts here ends
         before = list(range(-1, end))
@@ -176,6 +219,32 @@ class Merger(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def merger_of(ranks_file: str) -> Merger:
+    """One for all tasks that a worker runs."""
+    return Merger(read_ranks(ranks_file))
+
+
+@lru_cache(maxsize=4)
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(count, x, np.uint64))) for x in (base, pow(base, -1, 1 << 64)))
+
+
+def distinct_pieces(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct piece, and which of them each piece is. Pieces are
+    told apart by a hash of their characters; long ones count as distinct."""
+    count = 1 << int(len(codes)).bit_length()
+    power, inverse = powers(count)
+    weighed = (codes.astype(np.uint64) + np.uint64(0x2545F491)) ** np.uint64(2) * power[: len(codes)]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(weighed)])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    long = ends - starts >= LONG_PIECE
+    hashes[long] = np.flatnonzero(long)
+    return np.unique(hashes, return_index=True, return_inverse=True)[1:]
+
+
 def encode_texts(texts: list[str], merger: Merger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, each token's piece start (in characters
     of its text), and the number of tokens of each text."""
@@ -184,14 +253,19 @@ def encode_texts(texts: list[str], merger: Merger) -> tuple[np.ndarray, np.ndarr
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     breaks = np.cumsum(lengths) - lengths
     starts = piece_starts(codes, breaks)
-    cuts = starts.tolist()
-    packed = [merger[joined[a:b]] for a, b in zip(cuts, [*cuts[1:], len(joined)])]
+    ends = np.append(starts[1:], len(codes))
+    places, which = distinct_pieces(codes, starts, ends)
+    pieces = [joined[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())]
+    merger.learn(set(pieces))
+    packed = list(map(merger.__getitem__, pieces))
+    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
     first = np.searchsorted(starts, breaks)
-    for i in first.tolist():  # the line feeds between texts
-        packed[i] = b""
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    sizes = counts[which]
+    sizes[first] = 0  # the line feeds between texts
+    begins = (np.cumsum(counts) - counts)[which]
+    at = np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
     offsets = starts - np.repeat(breaks + 1, np.diff(np.append(first, len(starts))))
-    return np.frombuffer(b"".join(packed), "<i4"), np.repeat(offsets, sizes).astype(np.int32), np.add.reduceat(sizes, first)
+    return np.frombuffer(b"".join(packed), "<i4")[at], np.repeat(offsets.astype(np.int32), sizes), np.add.reduceat(sizes, first)
 
 
 def groups(texts: list[str | None]) -> Iterator[list[str]]:
@@ -214,10 +288,11 @@ def encode(text: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("ids array<int>, offsets array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merger = Merger(read_ranks(ranks_file))
+        merger = merger_of(ranks_file)
         for batch in batches:
             parts = [encode_texts(run, merger) for run in groups(batch.to_pylist())]
             ids, offsets, sizes = (np.concatenate(x) for x in zip(*parts)) if parts else ([], [], [])
+            del parts
             ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (ids, offsets)], names=["ids", "offsets"]
