@@ -27,8 +27,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from comptoir.llm.words import runs
 
 LETTER, NUMBER, OTHER, SHORT, LONG, JOINING, LAST_SPACE, SPACE, BREAK = range(9)
 #: What may follow an apostrophe in one piece with it.
@@ -41,8 +44,8 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, ran
 #: contraction to come.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, JOINED, ONE_LEFT, TWO_LEFT = range(8)
 
-#: Characters scanned at once, and distinct pieces remembered by a task.
-SCAN_CHARS, KEPT_PIECES = 1 << 19, 1 << 19
+#: Distinct pieces that a task remembers.
+KEPT_PIECES = 1 << 18
 #: Pieces of so many bytes are merged one by one; and what pairs that don't merge have for a rank.
 LONG_PIECE, NO_RANK = 100, 1 << 30
 
@@ -268,48 +271,51 @@ def encode_texts(texts: list[str], merger: Merger) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(b"".join(packed), "<i4")[at], np.repeat(offsets.astype(np.int32), sizes), np.add.reduceat(sizes, first)
 
 
-def groups(texts: list[str | None]) -> Iterator[list[str]]:
-    """Runs of texts of about SCAN_CHARS characters; a longer text is alone."""
-    run, size = [], 0
-    for text in texts:
-        if run and size + len(text or "") > SCAN_CHARS:
-            yield run
-            run, size = [], 0
-        run.append(text or "")
-        size += len(text or "")
-    if run:
-        yield run
+def decode_ids(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for. An id that the vocabulary lacks is an error."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+@lru_cache(maxsize=1)
+def tokens_of(ranks_file: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in merger_of(ranks_file).ranks.items()}
+
+
+def encode_batch(texts: list[str | None], ranks_file: str) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts bit by bit, with what encode_texts() gives for them."""
+    for run in runs(texts):
+        given = [x or "" for x in run]
+        yield given, *encode_texts(given, merger_of(ranks_file))
 
 
-def encode(text: Column, ranks_file: str) -> Column:
-    """struct<ids array<int>, offsets array<int>>: the tokens of a text, and for
-    each the character of the text at which its piece starts. `ranks_file`
-    must be readable on the executors."""
+def encode(documents: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
+    """`documents` with `ids` and `offsets` (arrays of int) in place of the text: its
+    tokens, and for each the character of the text at which its piece starts.
+    `ranks_file` must be readable on the executors."""
+    others = [c for c in documents.columns if c not in (text, "ids", "offsets")]
 
-    @F.arrow_udf("ids array<int>, offsets array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merger = merger_of(ranks_file)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [encode_texts(run, merger) for run in groups(batch.to_pylist())]
-            ids, offsets, sizes = (np.concatenate(x) for x in zip(*parts)) if parts else ([], [], [])
-            del parts
-            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (ids, offsets)], names=["ids", "offsets"]
-            )
+            begin = 0
+            for given, ids, offsets, sizes in encode_batch(batch.column(0).to_pylist(), ranks_file):
+                ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (ids, offsets)]
+                rest = [c.slice(begin, len(given)) for c in batch.columns[1:]]
+                begin += len(given)
+                yield pa.RecordBatch.from_arrays([*lists, *rest], names=["ids", "offsets", *others])
 
-    return encoded(text)
+    schema = StructType([StructField(x, ArrayType(IntegerType())) for x in ("ids", "offsets")] + [documents.schema[c] for c in others])
+    return documents.select(text, *others).mapInArrow(encoded, schema)
 
 
 def decode(ids: Column, ranks_file: str) -> Column:
-    """The bytes that token ids stand for; NULL ids give no bytes. An id that the
-    vocabulary lacks is an error."""
+    """binary: the text of a column of token ids; NULL ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
+        tokens = tokens_of(ranks_file)
         for batch in batches:
-            values, ends = batch.values.to_numpy(zero_copy_only=False).tolist(), batch.offsets.to_pylist()
-            yield pa.array([b"".join(map(tokens.__getitem__, values[a:b])) for a, b in zip(ends, ends[1:])], pa.binary())
+            values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_pylist()
+            yield pa.array([decode_ids(values[a:b], tokens) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decoded(ids)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +38,19 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all texts encoded to ids and decoded again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = read(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks)["ids"].alias("ids"))
-    return tokens.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        digest = lambda raw: hashlib.sha256(raw).hexdigest()
+        for batch in batches:
+            rows = []
+            for _, ids, _, sizes in bpe.encode_batch(batch.to_pylist(), ranks):
+                for own in np.split(ids, np.cumsum(sizes)[:-1]):
+                    rows.append({"n_tokens": len(own), "ids_sha256": digest(",".join(map(str, own.tolist())).encode()),
+                                 "decoded_sha256": digest(bpe.decode_ids(own, bpe.tokens_of(ranks)))})
+            yield pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
+
+    found = F.arrow_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(F.col("text"))
+    return read(spark, data_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.words import WordHashes
+from comptoir.llm.words import WordHashes, runs
 from comptoir.sources.storage import materialize
 
 CONTEXTS, COMMON = 2048, 1 << 19
@@ -38,7 +38,7 @@ DISCOUNTED = 5
 #: No word hashes to the end: words aren't empty.
 END = xxhash.xxh64_intdigest(b"")
 BLOCK = 64
-KEPT_WORDS = 1 << 21
+KEPT_WORDS = 1 << 19
 
 
 def signed(hashes: np.ndarray) -> np.ndarray:
@@ -119,7 +119,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = np.concatenate([hashes.of((x or b"").lower().split()) for x in batch.column(0).to_pylist()] or [np.empty(0, np.uint64)])
+            found = np.concatenate([np.empty(0, np.uint64), *(hashes.of((x or b"").lower().split()) for x in batch.column(0).to_pylist())])
             words, counts = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signed(np.append(words, np.uint64(END)))), pa.array(np.append(counts, batch.num_rows).astype(np.int64))], names=["word", "count"])
@@ -136,9 +136,10 @@ def count_pairs(texts: DataFrame, common) -> DataFrame:
         ranks, table = Ranks(common.value[0]), np.zeros(height * width, np.int64)
         for batch in batches:
             ranks.trim()
-            pairs = [first * width + second for first, second in (classes(ranks.of(x)) for x in batch.column(0).to_pylist())]
-            if pairs:
-                table += np.bincount(np.concatenate(pairs), minlength=len(table))
+            for run in runs(batch.column(0).to_pylist(), 1 << 22):
+                pairs = [first * width + second for first, second in (classes(ranks.of(x)) for x in run)]
+                places, counts = np.unique(np.concatenate(pairs), return_counts=True)
+                table[places] += counts
         yield blocks({i: x for i, x in enumerate(table.reshape(-1, BLOCK * width)) if x.any()})
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,12 +23,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from comptoir.llm.words import runs
+
 #: Characters from which on a document is encoded in chunks, and of a chunk.
 HUGE, CHUNK, OVERLAP = 30_000, 10_000, 100
 #: White space to Python, but ordinary characters to the tokenizers.
 CONTROLS = "\x1c\x1d\x1e\x1f"
 #: Distinct words that a task remembers.
-KEPT_WORDS = 1 << 21
+KEPT_WORDS = 1 << 19
 
 
 def after_space(text: str, at: int) -> bool:
@@ -84,6 +86,13 @@ class WordCounts(dict):
         self.update(zip(unknown, map(len, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
 
 
+def counts_of(texts: list[str | None], words: WordCounts) -> list[int]:
+    chunked = [len(x or "") >= HUGE or any(c in (x or "") for c in CONTROLS) for x in texts]
+    split = [[] if y else (x or "").split() for x, y in zip(texts, chunked)]
+    words.learn(split)
+    return [count_by_chunks(words.tokenizer, x) if y else sum(map(words.__getitem__, z)) for x, y, z in zip(texts, chunked, split)]
+
+
 def count_tokens(text: Column, tokenizer_file: str) -> Column:
     """bigint: the number of tokens of each whole text, without added special
     tokens. `tokenizer_file` must be readable on the executors."""
@@ -95,13 +104,6 @@ def count_tokens(text: Column, tokenizer_file: str) -> Column:
         tokenizer.no_padding()
         words = WordCounts(tokenizer)
         for batch in batches:
-            texts = [x or "" for x in batch.to_pylist()]
-            chunked = [len(x) >= HUGE or any(c in x for c in CONTROLS) for x in texts]
-            split = [[] if y else x.split() for x, y in zip(texts, chunked)]
-            words.learn(split)
-            yield pa.array(
-                [count_by_chunks(tokenizer, x) if y else sum(map(words.__getitem__, z)) for x, y, z in zip(texts, chunked, split)],
-                pa.int64(),
-            )
+            yield pa.array([n for texts in runs(batch.to_pylist()) for n in counts_of(texts, words)], pa.int64())
 
     return counted(text)

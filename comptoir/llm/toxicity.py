@@ -24,18 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.words import mix
+from comptoir.llm.words import mix, runs
 
 #: Elements of the bag table, numbers per element, and lengths of n-grams in bytes.
 BUCKETS, DIMENSIONS, GRAMS = 1 << 18, 2, (3, 4, 5, 6)
 #: At most so many labelled texts of each label are learnt from, chosen by hash of their key.
 SAMPLE_PER_LABEL = 2_000
-EPOCHS, BATCH, LEARNING_RATE, DECAY = 12, 500, 0.05, 0.002
+STEPS, BATCH, LEARNING_RATE, DECAY = 90, 500, 0.05, 0.002
 #: Bag elements in fewer training texts say nothing, for they'd be learnt by heart.
 COMMON = 40
 #: A toxic text may hold one toxic word in a hundred, so averages are scaled up.
 GAIN = 100.0
-KEPT_WORDS = 1 << 21
+KEPT_WORDS = 1 << 19
 
 
 def bag(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +119,7 @@ def train(texts: list[bytes], toxic: list[int], share: float = 0.5, seed: int =
     vectors, softmax, bias = weights
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     weight = 0.5 / np.array([1 - truth.mean(), truth.mean()])
-    for step in range(1, EPOCHS * len(batches) + 1):
+    for step in range(1, STEPS + 1):
         batch = batches[step % len(batches)]
         averages = batch.averages(vectors)
         scores = averages @ softmax + bias
@@ -157,12 +157,14 @@ def score(documents: DataFrame, model: Model, text: str = "text") -> Column:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted, known = shared.value, {}
         for batch in batches:
-            texts = [x.split() for x in batch.to_pylist()]
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            if unknown := list(set().union(*texts).difference(known)):
-                known.update(zip(unknown, fitted.word_scores(unknown).tolist()))
-            averages = [sum(map(known.__getitem__, x)) / len(x) if x else 0.0 for x in texts]
+            averages = []
+            for run in runs(batch.to_pylist()):
+                texts = [x.split() for x in run]
+                if len(known) > KEPT_WORDS:
+                    known.clear()
+                if unknown := list(set().union(*texts).difference(known)):
+                    known.update(zip(unknown, fitted.word_scores(unknown).tolist()))
+                averages += [sum(map(known.__getitem__, x)) / len(x) if x else 0.0 for x in texts]
             yield pa.array(fitted.probability(np.array(averages)), pa.float64())
 
     return scored(plain(text))

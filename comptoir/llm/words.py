@@ -6,11 +6,27 @@ again. Texts come as binary columns, so that nothing decodes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 
-#: Distinct words that a task remembers.
-KEPT_WORDS = 1 << 21
+#: Distinct words that a task remembers, and bytes or characters that it takes apart at once.
+KEPT_WORDS, TAKEN_APART = 1 << 18, 1 << 19
+
+
+def runs[T: (str, bytes)](texts: list[T | None], size: int = TAKEN_APART) -> Iterator[list[T | None]]:
+    """Texts in a row of about `size` together; a longer text is alone. Words take
+    much more memory than their text, so that batches are taken apart bit by bit."""
+    run, total = [], 0
+    for text in texts:
+        if run and total + len(text or "") > size:
+            yield run
+            run, total = [], 0
+        run.append(text)
+        total += len(text or "")
+    if run:
+        yield run
 
 
 class WordHashes(dict):

@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each text, with the character where each token's piece starts."""
-    tokens = bpe.encode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", "source", tokens.alias("tokens")).select("doc_id", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.offsets")
+    return bpe.encode(docs.select("doc_id", "source", "text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 STAGES = [
