@@ -42,6 +42,10 @@ def from_text(sketch: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(sketch), ">u8").astype(np.uint64)
 
 
+def sketch_of(text: bytes | None, hashes: WordHashes, k: int = SKETCH_SIZE) -> str:
+    return to_text(smallest(shingle_hashes(hashes.of((text or b"").split()), SHINGLE_WORDS), k))
+
+
 def sketch(text: Column, k: int = SKETCH_SIZE) -> Column:
     """string: the sketch of a whole text."""
 
@@ -49,9 +53,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE) -> Column:
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for batch in batches:
-            yield pa.array([
-                to_text(smallest(shingle_hashes(hashes.of((x or b"").split()), SHINGLE_WORDS), k)) for x in batch.to_pylist()
-            ], pa.string())
+            yield pa.array([sketch_of(x, hashes, k) for x in batch.to_pylist()], pa.string())
 
     return sketched(text.cast("binary"))
 

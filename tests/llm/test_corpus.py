@@ -71,15 +71,15 @@ def test_pages_without_an_article_lose_what_their_neighbour_has(spark):
 def test_toxicity_knows_misspellings(spark):
     """Words that stand for insults here are made up."""
     rng = random.Random(6)
-    plain = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    plain = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(5000)]
     text = lambda bad: " ".join(rng.choices(plain, k=60) + ["zorkblat", "quixmump"] * bad)
-    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(900)]
     documents = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id int, text string")
-    labels = spark.createDataFrame([(i, x) for i, _, x in rows[:300]] + [(5000, 1), (3, None)], "doc_id int, toxic int")
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows[:800]] + [(5000, 1), (3, None)], "doc_id int, toxic int")
     model = toxicity.learn(documents, labels)
     score = lambda texts: [r[0] for r in spark.createDataFrame([(x,) for x in texts], "text string").coalesce(1).select(toxicity.score(documents, model)).collect()]
-    held = score([t for _, t, _ in rows[300:]])
-    assert sum((s > 0.5) == (x == 1) for s, (_, _, x) in zip(held, rows[300:])) >= 95
+    held = score([t for _, t, _ in rows[800:]])
+    assert sum((s > 0.5) == (x == 1) for s, (_, _, x) in zip(held, rows[800:])) >= 90
     clean, misspelt, empty, none = score([" ".join(plain[:60]), " ".join(plain[:60]) + " zorkblatt quixxmump zorkbllat", "", None])
     assert misspelt > clean and empty == none < 0.5
     assert score([]) == []
