@@ -43,8 +43,10 @@ def _order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def _fold_heads(eligible: DataFrame, cap: int) -> DataFrame:
-    """Stored values (written rule and budget) of each article's first `cap` positive lines."""
+def _fold_heads(eligible: DataFrame, cap: int, before: DataFrame | None = None) -> DataFrame:
+    """Per article its total stored so far, up to the cap (more counts alike), and the
+    stored values (written rule and budget) of its first `cap` positive lines.
+    `before` has totals (article_id, total) of lines that came earlier."""
     w = Window.partitionBy("article_id").orderBy(*ORDER)
     heads = (
         eligible.where(F.col("requested") > 0)
@@ -52,21 +54,21 @@ def _fold_heads(eligible: DataFrame, cap: int) -> DataFrame:
         .where(F.col("__rank") <= cap)
     )
     first_zero = eligible.where(F.col("requested") == 0).groupBy("article_id").agg(F.min(_order_key()).alias("first_zero"))
-    c = F.lit(cap)
+    c = F.lit(cap).cast("bigint")  # sums of requests can exceed an int
 
     def step(acc: Column, line: Column) -> Column:
         p, prior, out = acc["p"], acc["prior"], acc["out"]
-        q = line["requested"]
+        q = line["requested"].cast("bigint")
         written = (
             F.when(p.isNull() | (p >= c) | (p + q <= c), F.least(q, c))
             .when(q <= c, p)
             .otherwise(p + q - c)
         )
-        budget = F.greatest(F.lit(0), F.least(q, c - prior))
+        budget = F.greatest(F.lit(0).cast("bigint"), F.least(q, c - prior))
         row = F.struct(line["purchase_id"].alias("purchase_id"), line["line_no"].alias("line_no"),
                        written.alias("stored_written"), budget.alias("stored_budget"))
         return F.struct(
-            (F.coalesce(p, F.lit(0)) + written).alias("p"),
+            (F.coalesce(p, F.lit(0).cast("bigint")) + written).alias("p"),
             (prior + q).alias("prior"),
             F.concat(out, F.array(row)).alias("out"),
         )
@@ -76,18 +78,37 @@ def _fold_heads(eligible: DataFrame, cap: int) -> DataFrame:
         F.min(_order_key()).alias("first_positive"),
     )
     start_p = F.when(F.col("first_zero") < F.col("first_positive"), F.lit(0))
-    empty = F.array().cast("array<struct<purchase_id:bigint,line_no:int,stored_written:int,stored_budget:int>>")
-    start = F.struct(start_p.cast("int").alias("p"), F.lit(0).alias("prior"), empty.alias("out"))
-    folded = packed.join(first_zero, "article_id", "left").select(F.aggregate("rows", start, step)["out"].alias("out"))
-    return folded.select(F.inline("out"))
+    empty = F.array().cast("array<struct<purchase_id:bigint,line_no:int,stored_written:bigint,stored_budget:bigint>>")
+    joined = packed.join(first_zero, "article_id", "left")
+    if before is not None:
+        joined = joined.join(before, "article_id", "left")
+        start_p = F.coalesce("total", start_p)
+    start = F.struct(start_p.cast("bigint").alias("p"), F.lit(0).cast("bigint").alias("prior"), empty.alias("out"))
+    return joined.select("article_id", F.aggregate("rows", start, step).alias("fold")).select("article_id", F.col("fold.p").alias("total"), "fold.out")
+
+
+def cap_arriving_lines(lines: DataFrame, before: DataFrame, cap: int = CAP) -> tuple[DataFrame, DataFrame]:
+    """The written rule for distinct lines that follow those summed up in `before`
+    (article_id, total), and the totals after them."""
+    eligible = eligible_lines(lines)
+    heads = _fold_heads(eligible, cap, before)
+    zeros = eligible.where("requested = 0").select("article_id", F.lit(0).cast("bigint").alias("total"))
+    totals = before.unionByName(heads.select("article_id", "total")).unionByName(zeros)
+    return (
+        _stored(eligible, heads, cap).select("purchase_id", "line_no", "article_id", "requested", F.col("stored_written").alias("stored")),
+        totals.groupBy("article_id").agg(F.max("total").alias("total")),  # totals never fall
+    )
 
 
 def capped_lines(lines: DataFrame, cap: int = CAP) -> DataFrame:
     """Every eligible line with requested, stored_written and stored_budget."""
     eligible = eligible_lines(lines)
-    heads = _fold_heads(eligible, cap)
+    return _stored(eligible, _fold_heads(eligible, cap), cap)
+
+
+def _stored(eligible: DataFrame, heads: DataFrame, cap: int) -> DataFrame:
     q = F.col("requested")
-    return eligible.join(heads, ["purchase_id", "line_no"], "left").select(
+    return eligible.join(heads.select(F.inline("out")), ["purchase_id", "line_no"], "left").select(
         "purchase_id",
         "line_no",
         "article_id",

@@ -17,7 +17,7 @@ from comptoir.functions.money import MONEY
 from comptoir.functions.sql_functions import register_date_functions
 from comptoir.operators.dedupe import distinct_by_key
 from comptoir.operators.validation import exists_in, first_failure
-from comptoir.sources.storage import fresh_dir, write_and_read
+from comptoir.sources.storage import append_new, fresh_dir, write_and_read
 from comptoir.sources.tables import read_table
 
 LINE_KEY = ["purchase_id", "line_no"]
@@ -55,27 +55,34 @@ def _period_months(periods: DataFrame) -> DataFrame:
     )
 
 
+def within(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """The lines between the first start and the last end, a filter that reaches the scan."""
+    start, end = periods.agg(F.min("period_start"), F.max("period_end")).first()
+    if start is None or end is None:
+        return lines.limit(0)
+    return lines.where((F.col("purchased_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("purchased_at") < F.lit(end).cast("timestamp_ntz")))
+
+
 def distinct_articles_sold(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """Distinct articles sold in each [period_start, period_end); 0 for an empty period.
 
     A range join made an equi-join: each period is listed once per calendar
-    month it overlaps, lines are matched on their month (a hash join on a
-    broadcast side that is small, being a user-given list of periods), then
-    the exact bounds are checked. Each line meets only the periods of its own
+    month it overlaps, lines are matched on their month, then the exact bounds
+    are checked. Each line meets only the periods of its own
     month instead of every period. The distinct count is planned as an
     aggregate on (period, article) first, so a best-selling article is reduced
     map-side before any shuffle.
     """
     p = periods.select("period_start", "period_end").distinct()
-    buckets = F.broadcast(_period_months(p))
-    sold = lines.select("article_id", "purchased_at", F.trunc(F.col("purchased_at").cast("date"), "month").alias("month")).where(
+    buckets = _period_months(p)
+    sold = within(lines, periods).select("article_id", "purchased_at", F.trunc(F.col("purchased_at").cast("date"), "month").alias("month")).where(
         F.col("article_id").isNotNull()
     )
     hits = sold.join(buckets, "month", "inner").where(
         (F.col("purchased_at") >= F.col("period_start")) & (F.col("purchased_at") < F.col("period_end"))
     )
     counts = hits.groupBy("period_start", "period_end").agg(F.count_distinct("article_id").alias("articles"))
-    return F.broadcast(p).join(counts, ["period_start", "period_end"], "left").select(
+    return p.join(counts, ["period_start", "period_end"], "left").select(
         "period_start", "period_end", F.coalesce(F.col("articles"), F.lit(0)).cast("long").alias("articles")
     )
 
@@ -84,11 +91,11 @@ def approx_distinct_articles_sold(lines: DataFrame, periods: DataFrame, rsd: flo
     """Distinct articles per calendar month, estimated with a HyperLogLog++ sketch
     (mergeable, so a month's sketch is built from partial sketches per task)."""
     per_month = (
-        lines.where(F.col("article_id").isNotNull())
+        within(lines, periods).where(F.col("article_id").isNotNull())
         .groupBy(month_start(F.col("purchased_at")).cast("timestamp_ntz").alias("period_start"))
         .agg(F.approx_count_distinct("article_id", rsd).alias("articles_approx"))
     )
-    p = F.broadcast(periods.select("period_start", "period_end"))
+    p = periods.select("period_start", "period_end")
     return p.join(per_month, "period_start", "left").select(
         "period_start",
         "period_end",
@@ -194,7 +201,7 @@ def purchase_key_collisions(purchases: DataFrame) -> DataFrame:
 
 
 def patrons_without_purchases(patrons: DataFrame, purchases: DataFrame) -> DataFrame:
-    buyers = purchases.select("patron_id").where(F.col("patron_id").isNotNull())
+    buyers = purchases.select("patron_id").where(F.col("patron_id").isNotNull()).distinct()
     return patrons.join(buyers, "patron_id", "left_anti").select("patron_id", "last_name", "first_name", "signed_up_at")
 
 
@@ -276,7 +283,7 @@ def receipt_totals_job(spark, data_dir):
 
 def create_invoices_job(spark, data_dir, out_dir=None):
     invoices = create_invoices(read_table(spark, data_dir, "purchases"))
-    return write_and_read(invoices, out_dir or fresh_dir(spark, "invoices"), mode="append")
+    return append_new(invoices, out_dir or fresh_dir(spark, "invoices"), ["purchase_id"])
 
 
 def invoice_schedule_job(spark, data_dir):

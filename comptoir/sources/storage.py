@@ -5,8 +5,9 @@ folder (`spark.checkpoint.dir`), then reads it back. Reading back a written
 table cuts the lineage, so a lost executor recomputes from the written files
 rather than from the raw inputs, and the caller gets a plan that scans Parquet.
 
-When `spark.checkpoint.dir` is unset (a laptop or a test), a private folder is
-created once per session and registered as the checkpoint folder.
+When `spark.checkpoint.dir` is unset on a local master (a laptop or a test), a
+private folder is created once per session and registered as the checkpoint
+folder. On a cluster it must be set: executors don't see each other's folders.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -25,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     found = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {_CONF_KEY} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="comptoir-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set(_CONF_KEY, local)
@@ -61,15 +65,29 @@ def _existing(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def newest_partition(spark: SparkSession, root: str, column: str) -> int | None:
-    """The largest integer value of a `column=N` folder under `root` holding
+def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table does not hold yet, and return the table.
+
+    Columns are matched by name; those of the table that `df` lacks become NULL.
+    Running the same append again adds nothing.
+    """
+    current = _existing(df.sparkSession, path)
+    if current is None:
+        return write_and_read(df, path)
+    new = df.join(current.select(*keys).distinct(), keys, "left_anti")
+    given = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in current.schema]
+    return write_and_read(new.select(*given), path, mode="append")
+
+
+def newest_partition(spark: SparkSession, root: str, column: str, below: float = float("inf")) -> int | None:
+    """The largest integer value under `below` of a `column=N` folder under `root` holding
     committed data files, read from the file listing (no data is scanned).
     None when the folder does not exist or holds no data yet."""
     table = _existing(spark, root)
     if table is None:
         return None
     pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
-    values = [int(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f))]
+    values = [int(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f)) and int(m.group(1)) < below]
     return max(values) if values else None
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import MONEY
 from comptoir.operators.counts import apply_count_deltas
-from comptoir.plans import billing, catalog, events, loyalty, sales
+from comptoir.plans import billing, catalog, events, loyalty, quantities, sales
 from comptoir.plans.catalog import AUDIT_LABELS
-from comptoir.sources.storage import fresh_dir
+from comptoir.sources.storage import fresh_dir, materialize, newest_partition
 from comptoir.sources.tables import read_table, stream_table
 from comptoir.streaming import runner, stateful
 
@@ -103,10 +103,9 @@ def stream_ingest_purchase_lines_job(spark, data_dir, out_dir=None, max_files=No
         batch.unpersist()
 
     runner.run_until_caught_up(stream.writeStream.outputMode("append").foreachBatch(route), f"{base}/_checkpoint")
-    clean_schema = stream.drop("status").schema
     columns = stream.columns
-    clean = spark.read.schema(clean_schema).parquet(f"{base}/clean").withColumn("status", F.lit("accepted"))
-    quarantine = spark.read.schema(stream.schema).parquet(f"{base}/quarantine")
+    clean = runner.read_files(spark, f"{base}/clean", stream.drop("status")).withColumn("status", F.lit("accepted"))
+    quarantine = runner.read_files(spark, f"{base}/quarantine", stream)
     return clean.select(*columns).unionByName(quarantine.select(*columns))
 
 
@@ -115,6 +114,7 @@ def price_discrepancies_stream(spark, data_dir, max_files=None) -> DataFrame:
     line stream, repeats dropped, as-of joined to the static table of catalog
     versions built from the catalog snapshot and its change feed."""
     history = catalog.article_price_history(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_changes"))
+    history = materialize(history, spark, "price_history")  # once, not in every micro-batch
     return catalog.mispriced_lines(dedupe_lines_stream(spark, data_dir, max_files), history)
 
 
@@ -131,7 +131,7 @@ def stream_event_registration_counts_job(spark, data_dir, out_dir=None, max_file
     )
     path, ckpt = _dirs(spark, out_dir, "registration_counts_stream")
     runner.write_each_epoch(counts, path, ckpt)
-    return runner.read_latest_epoch(spark, path)
+    return runner.read_latest_epoch(spark, path, spark.createDataFrame([], counts.schema))
 
 
 def daily_revenue_stream(spark, data_dir, max_files=None) -> DataFrame:
@@ -162,8 +162,9 @@ def _round_revenue(batch: DataFrame) -> DataFrame:
 
 def stream_daily_store_revenue_job(spark, data_dir, out_dir=None, max_files=None):
     path, ckpt = _dirs(spark, out_dir, "daily_revenue_stream")
-    runner.write_each_epoch(daily_revenue_stream(spark, data_dir, max_files), path, ckpt, finish=_round_revenue)
-    return runner.read_latest_epoch(spark, path)
+    revenue = daily_revenue_stream(spark, data_dir, max_files)
+    runner.write_each_epoch(revenue, path, ckpt, finish=_round_revenue)
+    return runner.read_latest_epoch(spark, path, _round_revenue(spark.createDataFrame([], revenue.schema)))
 
 
 # ---------------------------------------------------------------- per-key state
@@ -176,8 +177,25 @@ def stream_article_audit_job(spark, data_dir, out_dir=None, max_files=None):
 
 
 def stream_cap_quantities_job(spark, data_dir, out_dir=None, max_files=None):
-    capped = stateful.cap_quantities_stream(dedupe_lines_stream(spark, data_dir, max_files))
-    return _append_job(spark, capped, out_dir, "capped_lines_stream")
+    """Stored quantities of arriving lines. Each micro-batch is folded like a whole
+    table, starting from the totals that the one before it left, so a popular
+    article is never gathered in one task. Lines and totals go to folders of the
+    epoch, which a replayed epoch overwrites; only the newest totals are needed."""
+    base = out_dir or fresh_dir(spark, "capped_lines_stream")
+    lines = dedupe_lines_stream(spark, data_dir, max_files)
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        last = newest_partition(spark, f"{base}/totals", "epoch", below=epoch_id)
+        schema = "article_id long, total long"
+        before = spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(f"{base}/totals/epoch={last:012d}")
+        arrived = materialize(batch, spark, "arrived_lines")
+        stored, totals = quantities.cap_arriving_lines(arrived, before)
+        stored.write.mode("overwrite").parquet(f"{base}/data/epoch={epoch_id:012d}")
+        totals.write.mode("overwrite").parquet(f"{base}/totals/epoch={epoch_id:012d}")
+
+    runner.run_until_caught_up(lines.writeStream.outputMode("append").foreachBatch(store), f"{base}/_checkpoint")
+    like = spark.createDataFrame([], "purchase_id long, line_no int, article_id long, requested int, stored int")
+    return runner.read_files(spark, f"{base}/data", like).select(*like.columns)
 
 
 def stream_committed_changes_job(spark, data_dir, out_dir=None, max_files=None):
@@ -199,13 +217,16 @@ def stream_tier_counts_job(spark, data_dir, out_dir=None, max_files=None):
     committed = stateful.committed_changes_stream(stream_table(spark, data_dir, "txn_log", max_files))
     runner.append_to_files(committed, f"{base}/committed", f"{base}/_checkpoint_committed")
 
+    seed = materialize(loyalty.tier_counts(patrons), spark, "tier_counts_before")
+    if runner.read_files(spark, f"{base}/committed", committed).isEmpty():
+        return seed
+
     released = spark.readStream.schema(committed.schema).parquet(f"{base}/committed")
     moves = stateful.tier_moves_stream(released, patrons)
     sums = moves.groupBy("tier").agg(F.sum("delta").alias("delta"))
-    seed = loyalty.tier_counts(patrons)
 
     def finish(batch: DataFrame) -> DataFrame:
         return apply_count_deltas(seed, batch, "tier", "clients")
 
     runner.write_each_epoch(sums, f"{base}/counts", f"{base}/_checkpoint_counts", finish=finish)
-    return runner.read_latest_epoch(spark, f"{base}/counts")
+    return runner.read_latest_epoch(spark, f"{base}/counts", seed)

@@ -59,9 +59,10 @@ def write_each_epoch(stream: DataFrame, path: str, checkpoint: str, finish=None,
     run_until_caught_up(writer, checkpoint)
 
 
-def read_latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    """The result of the newest epoch, found from the file listing."""
+def read_latest_epoch(spark: SparkSession, path: str, before: DataFrame) -> DataFrame:
+    """The result of the newest epoch, found from the file listing; `before` when
+    the source has had no files yet."""
     newest = newest_partition(spark, path, "epoch")
     if newest is None:
-        raise RuntimeError(f"no epoch has been written under {path}")
+        return before
     return spark.read.parquet(f"{path}/epoch={newest:012d}")

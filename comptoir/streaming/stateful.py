@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from comptoir.functions.tiers import VALID_TIERS, canonical_tier, normalize_tier
-from comptoir.plans.quantities import CAP
 
 _NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
@@ -40,7 +39,7 @@ def _missing_to_none():
 
 AUDIT_SCHEMA = (
     "change_seq long, article_id long, label string, price decimal(12,2), cost decimal(12,2), "
-    "event_type string, operation_at timestamp"
+    "event_type string, operation_at long"
 )
 _ARTICLE_STATE = "present boolean, label string, price string, cost string"
 
@@ -59,7 +58,8 @@ def article_audit_stream(changes: DataFrame, articles: DataFrame, labels: dict)
         F.col("price").cast("string").alias("snap_price"),
         F.col("cost").cast("string").alias("snap_cost"),
     )
-    feed = changes.dropDuplicates(["change_seq"]).join(snapshot, "article_id", "left")
+    # instants pass through Python as microseconds: pandas would see the session's clock
+    feed = changes.dropDuplicates(["change_seq"]).withColumn("changed_at", F.unix_micros("changed_at")).join(snapshot, "article_id", "left")
     update_label, delete_label = labels["update"], labels["delete"]
     _none = _missing_to_none()
 
@@ -90,62 +90,8 @@ def article_audit_stream(changes: DataFrame, articles: DataFrame, labels: dict)
         if out:
             yield pd.DataFrame(out, columns=["change_seq", "article_id", "label", "price", "cost", "event_type", "operation_at"])
 
-    return feed.groupBy("article_id").applyInPandasWithState(apply, AUDIT_SCHEMA, _ARTICLE_STATE, "append", _NO_TIMEOUT)
-
-
-# ---------------------------------------------------------------- quantity cap
-
-CAP_SCHEMA = "purchase_id long, line_no int, article_id long, requested int, stored int"
-
-
-def cap_quantities_stream(lines: DataFrame, cap: int = CAP) -> DataFrame:
-    """The stored-quantity rule as written, with each article's stored total as state.
-
-    `lines` must already be free of repeated deliveries. Negative quantities
-    produce nothing. A key's rows are applied in (recorded_at, purchase_id,
-    line_no) order within each micro-batch; the source delivers them in that
-    order across micro-batches.
-    """
-    eligible = lines.where(F.col("quantity").isNull() | (F.col("quantity") >= 0)).select(
-        "purchase_id", "line_no", "article_id", "recorded_at", "quantity"
-    )
-
-    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        rows = pd.concat(list(batches))
-        rows = rows.sort_values(["recorded_at", "purchase_id", "line_no"], kind="stable")
-        p = state.get[0] if state.exists else None
-        requested = rows["quantity"].astype("Int64")
-        stored = pd.array([None] * len(rows), dtype="Int64")
-        i = 0
-        # Sequential part: only until the article's stored total reaches the cap.
-        while i < len(rows) and (p is None or p < cap):
-            q = requested.iloc[i]
-            if not pd.isna(q):
-                q = int(q)
-                if p is None or p + q <= cap:
-                    value = min(q, cap)
-                elif q <= cap:
-                    value = p
-                else:
-                    value = p + q - cap
-                stored[i] = value
-                p = (p or 0) + value
-            i += 1
-        # Saturated: every later line stores min(q, cap), and the total only grows.
-        if i < len(rows):
-            rest = requested.iloc[i:].clip(upper=cap)
-            stored[i:] = rest.array
-            p = p + int(rest.sum(skipna=True))
-        state.update((p,))
-        yield pd.DataFrame({
-            "purchase_id": rows["purchase_id"].to_numpy(),
-            "line_no": rows["line_no"].to_numpy(),
-            "article_id": key[0],
-            "requested": requested.astype("Int32").array,
-            "stored": pd.array(stored, dtype="Int32"),
-        })
-
-    return eligible.groupBy("article_id").applyInPandasWithState(apply, CAP_SCHEMA, "p long", "append", _NO_TIMEOUT)
+    audit = feed.groupBy("article_id").applyInPandasWithState(apply, AUDIT_SCHEMA, _ARTICLE_STATE, "append", _NO_TIMEOUT)
+    return audit.withColumn("operation_at", F.timestamp_micros("operation_at"))
 
 
 # ---------------------------------------------------------------- transaction log

@@ -44,17 +44,16 @@ def test_savepoint_rules(spark):
     assert got == [1, 5, 35, 41, 55]
 
 
-def test_insert_and_update_sequence(spark):
+def test_guarded_changes_move_the_counts(spark):
     patrons = spark.createDataFrame(
-        [(15, "A", "a", "or", None), (16, "B", "b", "argile", None), (17, "C", "c", "argent", None),
-         (18, "D", "d", "or", None), (19, "E", "e", "bronze", None)], PATRONS)
-    assert {r.tier: r.clients for r in loyalty.tier_counts(patrons).collect()} == {"or": 2, "argent": 1, "bronze": 1, "inconnue": 1}
-    log = _log(spark, [(1, 1, "change", None, 17, "bronze"), (2, 1, "change", None, 15, "argile"),
-                       (3, 1, "change", None, 18, "argent"), (4, 1, "commit", None, None, None)])
-    counts = {r.tier: r.clients for r in loyalty.tier_counts_after_changes(patrons, log).collect()}
-    assert counts == {"or": 1, "argent": 1, "bronze": 2, "inconnue": 1}
+        [(204, "K", "k", "Bronze", None), (77, "L", "l", None, None), (310, "M", "m", "ARGENT", None), (58, "N", "n", "platine", None)], PATRONS)
+    assert {r.tier: r.clients for r in loyalty.tier_counts(patrons).where("clients > 0").collect()} == {"bronze": 1, "argent": 1, "inconnue": 1}
+    log = _log(spark, [(10, 6, "change", None, 58, "or"), (11, 6, "change", None, 204, "or"), (12, 6, "change", None, 204, "cuivre"),
+                       (13, 6, "commit", None, None, None), (14, 9, "change", None, 310, "bronze"), (15, 9, "rollback", None, None, None)])
+    counts = {r.tier: r.clients for r in loyalty.tier_counts_after_changes(patrons, log).where("clients > 0").collect()}
+    assert counts == {"or": 2, "argent": 1}
     tiers = {r.patron_id: r.card_tier for r in loyalty.guard_tier_updates(patrons, log).collect()}
-    assert tiers == {15: "or", 16: "inconnue", 17: "bronze", 18: "argent", 19: "bronze"}
+    assert tiers == {204: "or", 77: None, 310: "argent", 58: "or"}
 
 
 def _fold(t):
