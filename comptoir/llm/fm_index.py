@@ -27,6 +27,7 @@ class FMIndex:
     Suffixes are sorted by their first 16 symbols, which is all that patterns of up
     to 16 symbols ask for. The symbols before them are kept in a wavelet tree, level
     by level: a bit vector for each bit of a symbol, zeros sorted before ones.
+    `repeats` tells the places whose next 8 symbols occur elsewhere too.
     """
 
     DEPTH = 16
@@ -38,6 +39,8 @@ class FMIndex:
             later = np.append(ranks[width:], np.zeros(min(width, len(ranks)), np.int64))
             ranks = np.unique(ranks * (later.max(initial=0) + 1) + later, return_inverse=True)[1]
             width *= 2
+            if width == self.DEPTH // 2:  # a place whose next symbols are unique needs no search
+                self.repeats = np.bincount(ranks)[ranks] > 1
         self.suffixes = np.argsort(ranks, kind="stable")
         last = text[self.suffixes - 1]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=int(text.max(initial=0)) + 1))])

@@ -133,9 +133,11 @@ def repeated(ids: list[int], texts: list[bytes], hashes: WordHashes) -> list[np.
     index = FMIndex(symbols)
     owner = np.repeat(np.arange(len(split)), lengths)
     windows = np.flatnonzero(np.arange(len(symbols)) + WINDOW < ends[owner])
-    low, high = index.find(symbols, windows, WINDOW)
-    smallest = np.append(np.fromiter(first.values(), np.int64, len(first))[owner[index.suffixes]], np.iinfo(np.int64).max)
-    least = np.minimum.reduceat(smallest, np.stack([low, high], 1).ravel())[::2] if len(windows) else smallest[:0]
+    documents = np.fromiter(first.values(), np.int64, len(first))[owner]
+    least = documents[windows]
+    if (again := index.repeats[windows]).any():
+        ranges = np.stack(index.find(symbols, windows[again], WINDOW), 1)
+        least[again] = np.minimum.reduceat(np.append(documents[index.suffixes], np.iinfo(np.int64).max), ranges.ravel())[::2]
     per_text = dict(zip(first, np.split(least, np.searchsorted(windows, ends[:-1]))))
     return [per_text[text] < key for key, text in zip(ids, texts)]
 
