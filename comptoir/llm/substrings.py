@@ -9,7 +9,7 @@ document with a smaller id. Windows are compared through FM-indexes:
 2. Neighbouring windows with the same anchor travel together as one segment, to
    the shard of their anchor. A filter of fixed size keeps back segments whose
    anchor isn't shared. Should it fill up, more segments travel; results stay the same.
-3. Each shard indexes its distinct segments, finds all occurrences of every window
+3. Each shard indexes its distinct segments that share words in a row, finds all occurrences of every window
    by backward search, and takes the smallest document among them.
 
 Texts below 13 words, NULL ones and documents with a NULL id stay as they are and
@@ -29,7 +29,7 @@ from comptoir.llm.fm_index import FMIndex
 from comptoir.llm.words import WordHashes, shingle_hashes
 from comptoir.sources.storage import materialize
 
-WINDOW, ANCHOR = 13, 5
+WINDOW, ANCHOR, RUN = 13, 5, 8
 #: Bits of the filter of shared anchors at most, and per anchor; and its slices.
 FILTER_BITS, BITS_PER_ANCHOR, SLICES = 1 << 29, 16, 64
 #: Words that a shard indexes at once; the segments of one anchor stay together.
@@ -129,15 +129,28 @@ def repeated(ids: list[int], texts: list[bytes], hashes: WordHashes) -> list[np.
     split = [x.split() for x in first]
     lengths = np.array([len(x) + 1 for x in split])
     ends = np.cumsum(lengths)
-    symbols = np.unique(np.concatenate([hashes.of([w for x in split for w in [*x, b""]])]), return_inverse=True)[1]
-    index = FMIndex(symbols)
     owner = np.repeat(np.arange(len(split)), lengths)
-    windows = np.flatnonzero(np.arange(len(symbols)) + WINDOW < ends[owner])
+    words = hashes.of([w for x in split for w in [*x, b""]])
+    windows = np.flatnonzero(np.arange(len(words)) + WINDOW < ends[owner])
     documents = np.fromiter(first.values(), np.int64, len(first))[owner]
     least = documents[windows]
-    if (again := index.repeats[windows]).any():
-        ranges = np.stack(index.find(symbols, windows[again], WINDOW), 1)
-        least[again] = np.minimum.reduceat(np.append(documents[index.suffixes], np.iinfo(np.int64).max), ranges.ravel())[::2]
+
+    # a segment that shares no run of RUN words with another needs no index
+    _, run, times = np.unique(shingle_hashes(words, RUN), return_inverse=True, return_counts=True)
+    again = np.append(times[run] > 1, np.zeros(RUN - 1, bool))
+    indexed = np.logical_or.reduceat(again, ends - lengths)[owner]
+    if indexed.any():
+        symbols = np.unique(words[indexed], return_inverse=True)[1]
+        index = FMIndex(symbols)
+        place = np.cumsum(indexed) - 1
+        asked = np.flatnonzero(indexed[windows])
+        asked = asked[index.repeats[place[windows[asked]]]]
+        begin, end = index.find(symbols, place[windows[asked]], WINDOW)
+        # different windows have ranges apart: each is looked through once, in order
+        begin, one, which = np.unique(begin, return_index=True, return_inverse=True)
+        if len(begin):
+            owners = np.append(documents[indexed][index.suffixes], np.iinfo(np.int64).max)
+            least[asked] = np.minimum.reduceat(owners, np.stack([begin, end[one]], 1).ravel())[::2][which]
     per_text = dict(zip(first, np.split(least, np.searchsorted(windows, ends[:-1]))))
     return [per_text[text] < key for key, text in zip(ids, texts)]
 
