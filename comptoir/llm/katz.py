@@ -1,22 +1,28 @@
 """Log-probabilities of texts by a Katz backoff model learnt from the corpus.
 
-A token is a word, A to Z in lower case, or the end of a text. The model looks at
-the token before:
-
-- Pairs among the CONTEXTS most frequent tokens have Good-Turing discounted counts;
-  all other words are one class here. What discounting frees goes to pairs never
-  seen, in proportion to how frequent their second tokens are, by a backoff weight
-  that makes every context's probabilities sum to exactly one.
-- A word of the class of others then has its discounted share of all their counts.
-  What discounting frees there is the probability of words never seen.
-
-Counts of all words are a table spread by word; those of pairs are a table spread by
-context. What every task gets for scoring has a fixed size: the pairs' probabilities
-and the counts of the COMMON most frequent words. Rarer words meet their counts in a
-join, grouped by word and document.
+A token is a word, A to Z in lower case, or the end of a text, which also stands
+before the first word of every text. The model looks at the token before:
+
+- Pairs that the training texts have get Good-Turing discounted counts.
+- What discounting frees goes to pairs never seen, in proportion to how frequent
+  their second tokens are, by a backoff weight for each first token.
+- Single tokens are discounted likewise; what that frees is the probability of
+  words never seen.
+- SPARE of a count more is left for the unseen, so that nothing has probability
+  zero where all counts are large. All probabilities sum to exactly one.
+
+All pairs are counted, whatever their number. Texts are taken apart into chunks of
+about CHUNK tokens, and tokens and pairs are spread by hash over buckets:
+
+1. Every chunk sends its distinct tokens and pairs to their buckets, once each.
+   Buckets add up the counts of all chunks and answer with the totals, in order.
+   So a frequent word or pair costs no more than one entry for each chunk.
+2. With these totals chunks score what was seen. Each pair's share in the backoff
+   weight of its first token is added by one chunk, which the bucket appoints.
+3. Backoff weights come back to the chunks that have pairs never seen.
 
 A NULL or empty text is its end alone. Repeated rows are scored alike, each once.
-Without training texts every token is unseen, with log-probability 0 for the end.
+Without training texts every token is unseen, with log-probability 0.
 """
 
 from __future__ import annotations
@@ -26,23 +32,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from comptoir.llm.words import WordHashes, runs
+from comptoir.llm.words import WordHashes, mix, runs
 from comptoir.sources.storage import materialize
 
-CONTEXTS, COMMON = 2048, 1 << 19
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
+SPARE = 0.01
+#: Tokens of a chunk, entries of a bucket (about), and buckets at least.
+CHUNK, BUCKET, BUCKETS = 1 << 20, 1 << 20, 64
 #: No word hashes to the end: words aren't empty.
-END = xxhash.xxh64_intdigest(b"")
-BLOCK = 64
-KEPT_WORDS = 1 << 19
-
-
-def signed(hashes: np.ndarray) -> np.ndarray:
-    return hashes.astype(np.uint64).view(np.int64)
+END = np.uint64(xxhash.xxh64_intdigest(b""))
+#: The last bit of a key tells tokens from pairs.
+TOKEN = np.uint64(1)
 
 
 def discounts(seen_times: np.ndarray) -> np.ndarray:
@@ -63,97 +70,189 @@ def discounted(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
     return counts * np.append(np.append(1.0, factor), 1.0)[np.minimum(counts, DISCOUNTED + 1)]
 
 
-def pair_probabilities(pairs: np.ndarray) -> np.ndarray:
-    """log10 P(second | first) from counts of pairs, a row for each context."""
-    single = pairs.sum(0) + 0.5  # a token never second still gets a little
-    single = single / single.sum()
-    factor = discounts(np.bincount(np.minimum(pairs, DISCOUNTED + 2).ravel(), minlength=DISCOUNTED + 3))
-    total = np.maximum(pairs.sum(1, keepdims=True), 1)
-    seen = discounted(pairs, factor) / total
-    left = 1 - seen.sum(1, keepdims=True)
-    unseen = np.where(pairs == 0, single, 0)
-    open_mass = unseen.sum(1, keepdims=True)
-    weight = np.where(open_mass > 0, left / np.maximum(open_mass, 1e-300), 0)
-    found = seen + unseen * weight
-    return np.log10(np.maximum(found / found.sum(1, keepdims=True), 1e-30)).astype(np.float32)
-
-
-class Ranks(dict):
-    """Word to its place among the COMMON tokens, by falling count; to -1-i for the
-    i-th other word met, whose hash is others[i]."""
-
-    def __init__(self, common: np.ndarray):
-        self.order = np.argsort(common)
-        self.sorted, self.others = common[self.order], []
-
-    def __missing__(self, word: bytes) -> int:
-        hashed = np.uint64(xxhash.xxh64_intdigest(word)).view(np.int64)
-        at = np.searchsorted(self.sorted, hashed)
-        if at < len(self.sorted) and self.sorted[at] == hashed:
-            found = int(self.order[at])
-        else:
-            self.others.append(hashed)
-            found = -len(self.others)
-        self[word] = found
-        return found
-
-    def trim(self) -> None:
-        if len(self) > KEPT_WORDS:
-            self.clear()
-            self.others = []
-
-    def of(self, text: bytes | None) -> np.ndarray:
-        words = (text or b"").lower().split()
-        return np.fromiter(map(self.__getitem__, [*words, b""]), np.int64, len(words) + 1)
-
-
-def classes(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts and tokens of a text as rows and columns of the table of pairs."""
-    tokens = np.where((ranks < 0) | (ranks >= CONTEXTS), CONTEXTS, ranks)
-    return np.append(CONTEXTS + 1, tokens[:-1]), tokens
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, count): how often each token occurs in all texts, words as hashes."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = np.concatenate([np.empty(0, np.uint64), *(hashes.of((x or b"").lower().split()) for x in batch.column(0).to_pylist())])
-            words, counts = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(np.append(words, np.uint64(END)))), pa.array(np.append(counts, batch.num_rows).astype(np.int64))], names=["word", "count"])
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all numbers before the second ones."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-    return texts.mapInArrow(counted, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
 
+def take_apart(key_type: pa.DataType):
+    """(chunk, trained, keys, trains, lengths, words, tokens): texts in a row as places in
+    a list of their distinct words, the most frequent first."""
 
-def count_pairs(texts: DataFrame, common) -> DataFrame:
-    """(block, counts): the table of pairs, BLOCK contexts in each row."""
-    width = CONTEXTS + 1
-    height = -(-(CONTEXTS + 2) // BLOCK) * BLOCK
+    def chunk(held: list[tuple], number: int) -> pa.RecordBatch:
+        rows, lengths, found = zip(*held)
+        rows, lengths = pa.Table.from_batches(rows).combine_chunks(), np.concatenate(lengths)
+        words, tokens, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        keys, trains = (pa.array([rows[c].to_pylist()], pa.list_(t)) for c, t in (("key", key_type), ("trains", pa.bool_())))
+        trained = int(lengths[rows["trains"].to_numpy()].sum())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([trained]), keys, trains, *(pa.array([pack(x)], pa.binary()) for x in (lengths, words[order], place[tokens]))],
+            names=["chunk", "trained", "keys", "trains", "lengths", "words", "tokens"])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, table = Ranks(common.value[0]), np.zeros(height * width, np.int64)
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, size, number = WordHashes(), [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            ranks.trim()
-            for run in runs(batch.column(0).to_pylist(), 1 << 22):
-                pairs = [first * width + second for first, second in (classes(ranks.of(x)) for x in run)]
-                places, counts = np.unique(np.concatenate(pairs), return_counts=True)
-                table[places] += counts
-        yield blocks({i: x for i, x in enumerate(table.reshape(-1, BLOCK * width)) if x.any()})
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+            at = 0
+            for run in runs(batch.column("text").to_pylist()):
+                found = [hashes.of([*x.lower().split(), b""]) for x in run]
+                held.append((batch.select(["key", "trains"]).slice(at, len(run)), np.array([len(x) for x in found]), np.concatenate(found)))
+                at, size = at + len(run), size + len(held[-1][2])
+                if size >= CHUNK:
+                    yield chunk(held, number)
+                    held, size, number = [], 0, number + 1
+        if held:
+            yield chunk(held, number)
+
+    return chunks
+
+
+class Chunk:
+    """A chunk's tokens, the tokens before them, and its distinct tokens and pairs."""
+
+    def __init__(self, row: dict):
+        self.lengths, self.words, self.tokens = unpack(row["lengths"], np.int64), unpack(row["words"], np.uint64), unpack(row["tokens"], np.int32)
+        self.before = np.append(np.flatnonzero(self.words == END).astype(np.int32), self.tokens[:-1])
+        pairs = mix(self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens]) & ~TOKEN
+        pairs, self.example, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
+        keys = np.concatenate([self.words | TOKEN, pairs])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def counts(self, trains: list[bool]) -> np.ndarray:
+        """How often the training texts of this chunk have each key."""
+        kept = np.repeat(np.array(trains, bool), self.lengths)
+        words = len(self.words)
+        return np.concatenate([np.bincount(self.tokens[kept], minlength=words), np.bincount(self.pair[kept], minlength=len(self.keys) - words)])[self.order]
+
+    def answered(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Answers for `keys` as those for `words` and for pairs."""
+        found = np.empty_like(answers)
+        found[self.order] = answers
+        return found[: len(self.words)], found[len(self.words) :]
+
+
+def ask(bits: int):
+    """(bucket, chunk, keys, counts): what each chunk has of each bucket."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.int64)
-        yield blocks(totals)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                chunk = Chunk(row)
+                counts = chunk.counts(row["trains"])
+                buckets, begins = np.unique(chunk.keys >> np.uint64(64 - bits), return_index=True)
+                out = [(int(b), row["chunk"], pack(np.diff(keys, prepend=np.uint64(0))), pack(own))
+                       for b, keys, own in zip(buckets, np.split(chunk.keys, begins[1:]), np.split(counts, begins[1:]))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x[j] for x in out], t) for j, t in enumerate((pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "chunk", "keys", "counts"])
+
+    return asked
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(chunk, bucket, counts, pairs_seen, tokens_seen): the totals for each chunk's keys
+    of a bucket, below zero in the one chunk appointed for a key; and, once for each
+    bucket, how many pairs and tokens were seen 0, 1, 2... times."""
+
+    def answers(bucket: int, held: list[tuple]) -> pa.RecordBatch:
+        chunks, keys, counts = zip(*held)
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        keys, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        totals = np.bincount(which, np.concatenate(counts)).astype(np.int64)
+        found = totals[which]
+        found[first] *= -1
+        seen = [np.bincount(np.minimum(totals[keys & TOKEN == kind], DISCOUNTED + 2), minlength=DISCOUNTED + 3).tolist() for kind in (0, 1)]
+        rest = [None] * (len(chunks) - 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(chunks, pa.int64()), pa.array([bucket] * len(chunks), pa.int32()), pa.array([pack(x) for x in np.split(found, ends)], pa.binary()),
+             *(pa.array([x, *rest], pa.list_(pa.int64())) for x in seen)], names=["chunk", "bucket", "counts", "pairs_seen", "tokens_seen"])
+
+    held, at = [], None
+    for batch in batches:
+        for bucket, chunk, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if held and bucket != at:
+                yield answers(at, held)
+                held = []
+            at = bucket
+            held.append((chunk, np.cumsum(unpack(keys, np.uint64), dtype=np.uint64), unpack(counts, np.int64)))
+    if held:
+        yield answers(at, held)
+
+
+def score_seen(total: int, pairs_seen: np.ndarray, tokens_seen: np.ndarray):
+    """Scores without backoff weights: a row for each chunk, with its share in the
+    weights (`shares`) and the first tokens of its pairs never seen (`wanted`; each
+    such pair as text `of` and place `at` in it)."""
+    pair_factor, token_factor = discounts(pairs_seen), discounts(tokens_seen)
+    distinct = int(tokens_seen[1:].sum())
+    never = never_seen(total, tokens_seen)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                given = batch.slice(i, 1)
+                row = given.select(["lengths", "words", "tokens", "answers"]).to_pylist()[0]
+                chunk = Chunk(row)
+                answers = [unpack(x["counts"], np.int64) for x in sorted(row["answers"], key=lambda x: x["bucket"])]
+                words, pairs = chunk.answered(np.concatenate(answers))
+                words, own, pairs = np.abs(words), pairs < 0, np.abs(pairs)
+                single = np.where(words > 0, discounted(words, token_factor) / (total + SPARE), never)
+                of_pair = discounted(pairs, pair_factor)
+
+                first, second = chunk.before[chunk.example[own]], chunk.tokens[chunk.example[own]]
+                add = lambda x: np.bincount(first, x, len(words))
+                freed, used = add(pairs[own] - of_pair[own]), add(single[second])
+                shares = np.flatnonzero(np.bincount(first, minlength=len(words)))
+                shares = pa.StructArray.from_arrays([pa.array(x[shares]) for x in (chunk.words.view(np.int64), words, freed, used)], names=["word", "times", "freed", "used"])
+
+                seen, before = pairs[chunk.pair] > 0, words[chunk.before]
+                score = np.log10(np.where(seen, of_pair[chunk.pair] / (before + SPARE), single[chunk.tokens]))
+                base = np.log10((words + 0.1) / (total + 0.1 * (distinct + 1)))[chunk.tokens]
+                begins = np.cumsum(chunk.lengths) - chunk.lengths
+                sums = [np.add.reduceat(x, begins) for x in ((words > 0)[chunk.tokens].astype(np.int64), base, score)]
+                open_pairs = ~seen & (before > 0)
+                wanted, at = np.unique(chunk.before[open_pairs], return_inverse=True)
+                of = np.repeat(np.arange(len(begins)), chunk.lengths)[open_pairs]
+                one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x))
+                yield pa.RecordBatch.from_arrays(
+                    [given["chunk"], given["keys"], given["trains"], *map(one, (chunk.lengths, *sums, shares, chunk.words[wanted].view(np.int64), of, at))],
+                    names=["chunk", "keys", "trains", "n_tokens", "n_known", "base_score", "score", "shares", "wanted", "of", "at"])
+
+    return scored
+
+
+def never_seen(total: int, tokens_seen: np.ndarray) -> float:
+    """The probability of all words that no training text has."""
+    r = np.arange(1, DISCOUNTED + 1)
+    freed = ((1 - discounts(tokens_seen)) * r * tokens_seen[r]).sum()
+    return float((freed + SPARE) / (total + SPARE))
+
 
-    def blocks(found: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), pa.array([x.tobytes() for x in found.values()], pa.binary())], names=["block", "counts"])
+def back_off(total: int):
+    """A row for each text, with backoff weights in its score."""
 
-    schema = "block int, counts binary"
-    return texts.mapInArrow(counted, schema).repartition("block").mapInArrow(summed, schema)
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                column = {c: batch[c].slice(i, 1).flatten() for c in batch.schema.names if c != "chunk"}
+                score = column["score"].to_numpy()
+                if len(column["of"]):
+                    weights = {x["word"]: x["weight"] for x in column["weights"].to_pylist()}
+                    weights = np.array([weights[x] for x in column["wanted"].to_pylist()])
+                    score = score + np.bincount(column["of"].to_numpy(), weights[column["at"].to_numpy()], len(score))
+                yield pa.RecordBatch.from_arrays(
+                    [column["keys"], column["trains"], column["n_tokens"], column["n_known"], pa.array(np.full(len(score), total)), column["base_score"], pa.array(score)],
+                    names=["key", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return finished
 
 
 def score(documents: DataFrame, trains: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,57 +261,30 @@ def score(documents: DataFrame, trains: Column, key: str = "doc_id", text: str =
     log10 probability by single counts plus 0.1, `score` the model's."""
     spark = documents.sparkSession
     given = documents.select(F.col(key).alias("key"), F.coalesce(trains, F.lit(False)).alias("trains"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    training = given.where("trains").select("text")
-    words = materialize(count_words(training), spark, "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("count"), "word").limit(COMMON).toArrow()
-    common = top["word"].to_numpy(), top["count"].to_numpy()
-    shared = spark.sparkContext.broadcast(common)
-
-    pairs = materialize(count_pairs(training, shared), spark, "pair-counts")
-    width = CONTEXTS + 1
-    table = np.zeros((-(-(CONTEXTS + 2) // BLOCK), BLOCK * width), np.int64)
-    for row in pairs.toLocalIterator():  # a fixed number of rows
-        table[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    likely = spark.sparkContext.broadcast(pair_probabilities(table.reshape(-1, width)[: CONTEXTS + 2]))
-
-    others = common[1][CONTEXTS:]
-    rest = max(int(total - common[1][:CONTEXTS].sum()), 1)
-    seen_times = {r["times"]: r["n"] for r in words.where(F.col("count") <= DISCOUNTED + 1).groupBy(F.col("count").alias("times")).agg(F.count("*").alias("n")).collect()}
-    factor = discounts(np.array([seen_times.get(i, 0) for i in range(DISCOUNTED + 3)]))
-    small = sum((1 - factor[i - 1]) * i * seen_times.get(i, 0) for i in range(1, DISCOUNTED + 1))
-    never = np.log10(min(max(small / rest, 1 / (rest + 1)), 1.0))
-    base = lambda counts: np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
-
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, pairs = Ranks(shared.value[0]), likely.value
-        by_count = base(shared.value[1])
-        among_others = np.append(np.zeros(min(CONTEXTS, len(by_count))), np.log10(discounted(others, factor) / rest))
-        for batch in batches:
-            ranks.trim()
-            rows = []
-            for text in batch.to_pylist():
-                found = ranks.of(text)
-                known = found[found >= 0]
-                rare, times = np.unique(found[found < 0], return_counts=True)
-                rows.append((len(found), len(known), by_count[known].sum(), pairs[classes(found)].sum(dtype=np.float64) + among_others[known].sum(),
-                             [{"word": int(ranks.others[-1 - i]), "times": n} for i, n in zip(rare.tolist(), times.tolist())]))
-            yield pa.array([dict(zip(("tokens", "known", "base", "score", "rare"), r)) for r in rows], pa.struct([
-                ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-                ("rare", pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())])))]))
-
-    result = F.arrow_udf(scored, "tokens bigint, known bigint, base double, score double, rare array<struct<word bigint, times bigint>>")
-    local = materialize(given.select("key", "trains", F.xxhash64("key", "text").alias("row"), result("text").alias("s")).select("key", "trains", "row", "s.*"), spark, "scored")
-    # the sums of repeated rows meet, so each row counts itself
-    sums = local.select("key", "trains", "row", "tokens", "known", "base", "score", F.lit(1).alias("rows"))
-    rare = local.select("key", "trains", "row", F.inline("rare")).join(words, "word", "left")
-    count = F.coalesce("count", F.lit(0))
-    share = F.element_at(F.array(*[F.lit(float(x)) for x in [*factor, 1.0]]), F.least(count, F.lit(DISCOUNTED + 1)).cast("int"))
-    sums = sums.unionByName(rare.select(
-        "key", "trains", "row", F.lit(0).cast("bigint").alias("tokens"), F.when(count > 0, F.col("times")).otherwise(0).alias("known"),
-        (F.col("times") * F.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))).alias("base"),
-        (F.col("times") * F.when(count > 0, F.log10(count * share / rest)).otherwise(float(never))).alias("score"), F.lit(0).alias("rows")))
-    each = [(F.sum(x) / F.sum("rows")).alias(x) for x in ("tokens", "known", "base", "score")]
-    return sums.groupBy("key", "trains", "row").agg(F.sum("rows").alias("rows"), *each).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
-        F.col("key").alias(key), "trains", F.col("tokens").cast("bigint").alias("n_tokens"), F.col("known").cast("bigint").alias("n_known"),
-        F.lit(int(total)).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score")
+    kind = documents.schema[key].dataType
+    rows = f"chunk bigint, keys array<{kind.simpleString()}>, trains array<boolean>"
+    chunks = materialize(given.mapInArrow(take_apart(to_arrow_type(kind)), f"{rows.replace('bigint,', 'bigint, trained bigint,')}, lengths binary, words binary, tokens binary"), spark, "token-chunks")
+    total, count = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
+
+    bits = (max(BUCKETS, count * CHUNK // BUCKET) - 1).bit_length()
+    asked = chunks.select("chunk", "trains", "lengths", "words", "tokens").mapInArrow(ask(bits), "bucket int, chunk bigint, keys binary, counts binary")
+    answers = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        add_up, "chunk bigint, bucket int, counts binary, pairs_seen array<bigint>, tokens_seen array<bigint>")
+    answers = materialize(answers, spark, "token-totals")
+    sizes = range(DISCOUNTED + 3)
+    seen = answers.agg(*[F.coalesce(F.sum(F.col(c)[i]), F.lit(0)) for c in ("pairs_seen", "tokens_seen") for i in sizes]).first()
+    pairs_seen, tokens_seen = np.array(seen).reshape(2, -1)
+
+    answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("answers"))
+    scored = chunks.drop("trained").join(answers, "chunk").mapInArrow(score_seen(total, pairs_seen, tokens_seen), (
+        f"{rows}, n_tokens array<bigint>, n_known array<bigint>, base_score array<double>, score array<double>, "
+        "shares array<struct<word bigint, times bigint, freed double, used double>>, wanted array<bigint>, of array<bigint>, at array<bigint>"))
+    scored = materialize(scored, spark, "seen-scores")
+
+    left = F.greatest(1 - F.sum("used"), F.lit(never_seen(total, tokens_seen)))
+    weight = F.log10((F.sum("freed") + SPARE) / (F.max("times") + SPARE) / left)
+    weights = scored.select(F.inline("shares")).groupBy("word").agg(weight.alias("weight"))
+    weights = scored.select("chunk", F.explode("wanted").alias("word")).join(weights, "word").groupBy("chunk").agg(F.collect_list(F.struct("word", "weight")).alias("weights"))
+    done = scored.drop("shares").join(weights, "chunk", "left").mapInArrow(
+        back_off(total), f"key {kind.simpleString()}, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    return done.withColumnRenamed("key", key)

@@ -85,11 +85,34 @@ def test_toxicity_knows_misspellings(spark):
     assert score([]) == []
 
 
-def test_katz_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    for scale in (0, 0.3, 3, 50):
-        table = rng.poisson(scale * rng.pareto(1.2, (12, 30)).clip(0, 9))
-        assert np.allclose((10.0 ** katz.pair_probabilities(table).astype(float)).sum(1), 1, atol=1e-5)
+def test_katz_learns_all_pairs_and_probabilities_sum_to_one(spark):
+    """Against the model written out with dictionaries. There are more words than any
+    short list of frequent ones holds, and most pairs are of rare words."""
+    rng = random.Random(1)
+    phrases = [[f"w{rng.randrange(6000)}" for _ in range(5)] for _ in range(2500)]
+    texts = [[w for _ in range(12) for w in phrases[min(int(rng.paretovariate(0.6)), 2499) if rng.random() < 0.5 else rng.randrange(2500)]] for _ in range(900)]
+    texts[7] = ["never", "seen", *texts[8][::-1]]
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id int, text string").repartition(5)
+    found = {r["doc_id"]: r["score"] for r in katz.score(frame, F.col("doc_id") % 10 != 7).collect()}
+
+    streams = [["", *x, ""] for x in texts]
+    training = [x for i, x in enumerate(streams) if i % 10 != 7]
+    words, pairs = Counter(w for x in training for w in x[1:]), Counter(p for x in training for p in zip(x, x[1:]))
+    assert len(words) > 4000
+    factors = lambda counts: katz.discounts(np.bincount(np.minimum(list(counts.values()), 7), minlength=8))
+    shrunk = lambda c, factor: c * factor[c - 1] if c <= 5 else c
+    of_word, of_pair, total = factors(words), factors(pairs), words.total() + katz.SPARE
+    single = {w: shrunk(c, of_word) / total for w, c in words.items()}
+    never = 1 - sum(single.values())
+    after = {}
+    for (first, second), c in pairs.items():
+        after.setdefault(first, {})[second] = shrunk(c, of_pair) / (words[first] + katz.SPARE)
+    weight = {w: (1 - sum(x.values())) / (1 - sum(single[v] for v in x)) for w, x in after.items()}
+    likely = lambda first, second: after.get(first, {}).get(second) or weight.get(first, 1) * single.get(second, never)
+    for first in ["", "never", *texts[0][:20]]:
+        assert sum(likely(first, w) for w in words) + likely(first, "never") == pytest.approx(1)
+    for i, x in enumerate(streams):
+        assert found[i] == pytest.approx(sum(math.log10(likely(*p)) for p in zip(x, x[1:])))
 
 
 def test_likelihoods(spark):
