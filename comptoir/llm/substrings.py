@@ -11,6 +11,10 @@ document with a smaller id. Windows are compared through FM-indexes:
    anchor isn't shared. Should it fill up, more segments travel; results stay the same.
 3. Each shard indexes its distinct segments that share words in a row, finds all occurrences of every window
    by backward search, and takes the smallest document among them.
+4. Anchors of more than CROWDED segments, as a passage in many documents has, would
+   be too much for one shard. Their windows are compared one by one instead, as
+   hashes, which any number of tasks share. A second filter tells these anchors; one
+   that it takes for crowded by mistake has the same results.
 
 Texts below 13 words, NULL ones and documents with a NULL id stay as they are and
 remove nothing. Rows with the same id remove nothing from each other.
@@ -22,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,9 @@ WINDOW, ANCHOR, RUN = 13, 5, 8
 FILTER_BITS, BITS_PER_ANCHOR, SLICES = 1 << 29, 16, 64
 #: Words that a shard indexes at once; the segments of one anchor stay together.
 SHARD_WORDS = 1 << 20
+#: Segments that an anchor has at most to be indexed.
+CROWDED = 1 << 12
+FOUND = ["row", "begin", "end", "id", "anchor", "window"]
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,20 +67,27 @@ def filter_places(anchor: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray
     return (x % size).astype(np.int64), ((x * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(20)) % size).astype(np.int64)
 
 
-def shared_anchors(given: DataFrame) -> np.ndarray:
-    """The filter: a row of bytes for each slice of the anchors of two or more documents."""
+def shared_anchors(given: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Filters of the anchors of two or more documents, and of the crowded ones among them."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            runs = [np.unique(anchors(hashes.of(x.split()))[0]) for x in batch.column("text").to_pylist()]
+            runs = [counted(*anchors(hashes.of(x.split()))) for x in batch.column("text").to_pylist()]
             ids = np.repeat(batch.column("id").to_numpy(), [len(x) for x in runs])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *runs])), pa.array(ids, pa.int64())], names=["anchor", "id"])
 
+    # long segments, of a few words over and over, count as several
+    counted = lambda anchor, begins, ends: np.repeat(anchor, 1 + (ends - begins) // 16)
     spark = given.sparkSession
     seen = given.select("id", "text").mapInArrow(found, "anchor bigint, id bigint")
-    shared = seen.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    shared = materialize(shared, spark, "shared-anchors")
+    shared = seen.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("segments"))
+    shared = materialize(shared.where("low < high").select("anchor", (F.col("segments") > CROWDED).alias("crowded")), spark, "shared-anchors")
+    return filter_of(shared.select("anchor")), filter_of(shared.where("crowded").select("anchor"))
+
+
+def filter_of(shared: DataFrame) -> np.ndarray:
+    """A row of bytes for each slice of the given anchors."""
     bits = min(FILTER_BITS, max(SLICES * 64, 1 << (BITS_PER_ANCHOR * shared.count()).bit_length()))
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,25 +115,29 @@ def in_filter(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (bit(first) & bit(second)).astype(bool)
 
 
-def segments(given: DataFrame, table: np.ndarray) -> DataFrame:
-    """(anchor, id, row, begin, words): the text under each run of windows whose
-    anchor may be shared."""
-    shared = given.sparkSession.sparkContext.broadcast(table)
+def segments(given: DataFrame, shared: np.ndarray, crowded: np.ndarray) -> DataFrame:
+    """(anchor, id, row, begin, words, windows): the text under each run of windows whose
+    anchor may be shared; or, if it may be crowded, their hashes."""
+    filters = given.sparkSession.sparkContext.broadcast((shared, crowded))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, (shared, crowded) = WordHashes(), filters.value
         for batch in batches:
             out: list[tuple] = []
             for key, row, text in zip(*(batch.column(c).to_pylist() for c in ("id", "row", "text"))):
                 words = text.split()
-                anchor, begins, ends = anchors(hashes.of(words))
-                kept = in_filter(shared.value, anchor)
-                for a, b, e in zip(anchor[kept].tolist(), begins[kept].tolist(), ends[kept].tolist()):
-                    out.append((a, key, row, b, b" ".join(words[b : e + WINDOW - 1])))
+                hashed = hashes.of(words)
+                anchor, begins, ends = anchors(hashed)
+                kept = in_filter(shared, anchor)
+                anchor, begins, ends = anchor[kept], begins[kept], ends[kept]
+                many = in_filter(crowded, anchor)
+                windows = shingle_hashes(hashed, WINDOW) if many.any() else None
+                for a, b, e, by_window in zip(anchor.tolist(), begins.tolist(), ends.tolist(), many.tolist()):
+                    out.append((a, key, row, b, None, windows[b:e].tobytes()) if by_window else (a, key, row, b, b" ".join(words[b : e + WINDOW - 1]), None))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[i] for x in out], kind) for i, kind in enumerate([pa.int64()] * 4 + [pa.binary()])], names=["anchor", "id", "row", "begin", "words"])
+                [pa.array([x[i] for x in out], kind) for i, kind in enumerate([pa.int64()] * 4 + [pa.binary()] * 2)], names=["anchor", "id", "row", "begin", "words", "windows"])
 
-    return given.mapInArrow(cut, "anchor bigint, id bigint, row bigint, begin bigint, words binary")
+    return given.mapInArrow(cut, "anchor bigint, id bigint, row bigint, begin bigint, words binary, windows binary")
 
 
 def repeated(ids: list[int], texts: list[bytes], hashes: WordHashes) -> list[np.ndarray]:
@@ -163,7 +182,9 @@ def repeated_words(cut: DataFrame) -> DataFrame:
         held: list[tuple] = []
         size = 0
         for batch in batches:
-            for segment in zip(*(c.to_pylist() for c in batch.columns)):
+            by_window = batch.column("windows").is_valid()
+            yield single_windows(batch.filter(by_window))
+            for segment in zip(*(c.to_pylist() for c in batch.filter(pc.invert(by_window)).columns[:5])):
                 if size > SHARD_WORDS and segment[0] != held[-1][0]:
                     yield spans(held, hashes)
                     held, size = [], 0
@@ -172,7 +193,29 @@ def repeated_words(cut: DataFrame) -> DataFrame:
         if held:
             yield spans(held, hashes)
 
-    return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searched, "row bigint, begin bigint, end bigint")
+    # segments of crowded anchors only pass through, so they go anywhere
+    dealt = cut.repartition(F.when(F.col("windows").isNull(), F.col("anchor")).otherwise(F.xxhash64("row", "begin")))
+    found = materialize(dealt.sortWithinPartitions("anchor").mapInArrow(searched, "row bigint, begin bigint, end bigint, id bigint, anchor bigint, window bigint"), cut.sparkSession, "found-windows")
+    windows = found.where("window IS NOT NULL")
+    first = windows.groupBy("anchor", "window").agg(F.min("id").alias("first"))
+    again = windows.join(first, ["anchor", "window"]).where("id > first")
+    return found.where("window IS NULL").select("row", "begin", "end").unionByName(again.select("row", "begin", "end"))
+
+
+def single_windows(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each distinct window of segments that have hashes; where it comes again
+    before it has ended, as in a few words over and over, one for all these places."""
+    hashes = [np.frombuffer(x, np.int64) for x in segments.column("windows").to_pylist()]
+    sizes = np.array([len(x) for x in hashes], np.int64)
+    each = lambda name: np.repeat(segments.column(name).to_numpy(), sizes)
+    begin = each("begin") + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    window, segment = np.concatenate([np.empty(0, np.int64), *hashes]), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((begin, window, segment))
+    step = lambda x: np.diff(x[order])
+    apart = (step(segment) != 0) | (step(window) != 0) | (step(begin) > WINDOW)
+    first, last = (order[np.concatenate(x)[: len(order)]] for x in (([True], apart), (apart, [True])))
+    columns = each("row")[first], begin[first], begin[last] + WINDOW, each("id")[first], each("anchor")[first], window[first]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=FOUND)
 
 
 def spans(held: list[tuple], hashes: WordHashes) -> pa.RecordBatch:
@@ -182,7 +225,7 @@ def spans(held: list[tuple], hashes: WordHashes) -> pa.RecordBatch:
         if gone.any():
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
             out += [(row, begin + a, begin + b + WINDOW - 1) for a, b in edges.reshape(-1, 2).tolist()]
-    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in range(3)], names=["row", "begin", "end"])
+    return pa.RecordBatch.from_arrays([*(pa.array([x[i] for x in out], pa.int64()) for i in range(3)), *[pa.nulls(len(out), pa.int64())] * 3], names=FOUND)
 
 
 def dedupe(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,7 +235,7 @@ def dedupe(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     spark = documents.sparkSession
     row = F.xxhash64(F.col(key), F.col(text))
     given = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("bigint").alias("id"), row.alias("row"), F.col(text).cast("binary").alias("text"))
-    found = repeated_words(segments(given, shared_anchors(given)))
+    found = repeated_words(segments(given, *shared_anchors(given)))
     found = materialize(found.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), spark, "repeated-words")
 
     def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:

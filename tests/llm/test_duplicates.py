@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -118,6 +119,26 @@ def test_removed_words_equal_brute_force(documents):
     assert substrings.dedupe(documents.limit(0)).count() == 0
 
 
+def test_a_passage_in_very_many_documents_is_never_held_at_once(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    own = lambda i, side: " ".join(f"{side}{i}x{j}" for j in range(12))
+    rows = [(i, f"{own(i, 'a')} {passage} {own(i, 'b')}") for i in range(substrings.CROWDED + 500)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    given = frame.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("row"), F.col("text").cast("binary").alias("text"))
+    cut = substrings.segments(given, *substrings.shared_anchors(given))
+    assert cut.count() > len(rows)
+    assert all(r["count"] <= substrings.CROWDED for r in cut.where("words IS NOT NULL").groupBy("anchor").count().collect())
+    found = {r["doc_id"]: r["dedup"] for r in substrings.dedupe(frame).collect()}
+    assert found == {i: (54, 30 * (i > 0), f"{own(i, 'a')} {own(i, 'b')}" if i else text) for i, text in rows}
+
+
+def test_a_window_over_and_over_is_one_row():
+    columns = {"anchor": [1, 1], "id": [5, 6], "row": [7, 8], "begin": [10, 0], "windows": [np.array(x, np.int64).tobytes() for x in ([3, 4] * 50, [3])]}
+    found = substrings.single_windows(pa.RecordBatch.from_pydict(columns)).to_pylist()
+    assert [(r["row"], r["begin"], r["end"], r["window"]) for r in found] == [(7, 10, 121, 3), (7, 11, 122, 4), (8, 0, 13, 3)]
+    assert substrings.single_windows(pa.RecordBatch.from_pydict(columns).slice(0, 0)).num_rows == 0
+
+
 def test_sketches_estimate_overlap(spark):
     rng = random.Random(8)
     words = [f"x{i}" for i in range(6000)]
