@@ -2,7 +2,9 @@
 
 Markup decides first. Menus, footers, sidebars, notices, adverts, forms, comments,
 scripts and styles go by their elements, roles and class names, and where a page
-has an article (or else a main element) with text, that is its text.
+has an article (or else a main element) with text, that is its text. Class names and
+ids often describe the layout, so they never hide an article, a main element or what
+is around one; only within an article they do, where further articles are comments.
 
 In other pages boilerplate shows by being repeated next door: pages are paired
 with the nearest URL on their host (the next or previous by path, whichever has
@@ -47,8 +49,13 @@ WHITE_SPACE = re.compile(r"\s+")
 class Lines(HTMLParser):
     """Collects a page's lines: those in articles, in main, and elsewhere."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[int] = frozenset()):
+        """`shown` has the numbers of start tags that class names and ids don't hide."""
         super().__init__(convert_charrefs=True)
+        self.shown, self.tags = shown, 0
+        #: Start tags hidden by their names that turned out to be around an article.
+        self.around: set[int] = set()
+        self.named: list[int] = []
         self.open: list[tuple[str, bool]] = []
         self.hidden = 0
         self.text: list[str] = []
@@ -70,16 +77,29 @@ class Lines(HTMLParser):
             or "hidden" in given
             or given.get("aria-hidden") == "true"
             or "display:none" in (given.get("style") or "").replace(" ", "").lower()
-            or bool(NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}"))
         )
 
+    def hidden_by_name(self, tag: str, given: dict[str, str | None]) -> bool:
+        if tag in ("html", "body", "main") or self.tags in self.shown or not given:
+            return False
+        if tag == "article" and not any(name == "article" for name, _ in self.open):
+            return False
+        return bool(NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}"))
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
         if tag == "br":
             self.text.append(" ")
         if tag not in VOID:
-            away = self.boilerplate(tag, dict(attrs))
+            self.tags += 1
+            given = dict(attrs)
+            if tag in ("article", "main") and not any(name == "article" for name, _ in self.open):
+                self.around.update(x for x in self.named if x)
+            away = self.boilerplate(tag, given)
+            by_name = not away and self.hidden_by_name(tag, given)
+            away = away or by_name
+            self.named.append(self.tags if by_name else 0)
             self.open.append((tag, away))
             self.hidden += away
 
@@ -92,6 +112,7 @@ class Lines(HTMLParser):
         if any(name == tag for name, _ in self.open):
             while self.open:
                 name, away = self.open.pop()
+                self.named.pop()
                 self.hidden -= away
                 if name == tag:
                     break
@@ -101,12 +122,19 @@ class Lines(HTMLParser):
             self.text.append(data)
 
 
-def lines_of(html: str | None) -> tuple[list[str] | None, list[str]]:
-    """The lines that markup vouches for, if any, and the others."""
-    page = Lines()
-    page.feed(html or "")
+def read_lines(html: str, shown: frozenset[int] = frozenset()) -> Lines:
+    page = Lines(shown)
+    page.feed(html)
     page.close()
     page.end_line()
+    return page
+
+
+def lines_of(html: str | None) -> tuple[list[str] | None, list[str]]:
+    """The lines that markup vouches for, if any, and the others."""
+    page = read_lines(html or "")
+    if page.around:
+        page = read_lines(html, frozenset(page.around))
     return page.found["article"] or page.found["main"] or None, page.found[""]
 
 

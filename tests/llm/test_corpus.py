@@ -45,6 +45,12 @@ def test_markup_tells_the_main_text():
     assert html_text.lines_of(None) == html_text.lines_of("") == (None, [])
 
 
+def test_names_of_the_layout_hide_no_article():
+    assert html_text.lines_of('<div class="container right-sidebar"><p>before</p><article><p>text</p></article></div>') == (["text"], ["before"])
+    assert html_text.lines_of('<article class="post comments-open"><p>text</p><div id="comments"><article>first!</article></div></article>')[0] == ["text"]
+    assert html_text.lines_of('<div class="nav-left"><main><p>text</p></main></div><div class="sidebar">links</div>') == (["text"], [])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(300):
