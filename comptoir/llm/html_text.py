@@ -9,7 +9,10 @@ is around one; only within an article they do, where further articles are commen
 In other pages boilerplate shows by being repeated next door: pages are paired
 with the nearest URL on their host (the next or previous by path, whichever has
 more of its path in common), the lines of both are aligned by longest common
-subsequence, and shared lines are deleted. A page alone on its host keeps its lines.
+subsequence, and shared lines are deleted. Pages of a host with the same lines are
+copies and count as one page. A neighbour that has all lines of a page, or none but
+lines of it, is a copy but for details and tells nothing about boilerplate: the other
+neighbour is taken. A page without any other neighbour keeps its lines.
 
 Lines are blocks: white space within one becomes one space, character references
 are decoded, empty ones are left out. NULL and empty pages have no text. A page
@@ -172,7 +175,12 @@ def without_shared(path: pa.Array, lines: pa.Array, before_path: pa.Array, befor
     out = []
     for own, text, *others in zip(*(x.to_pylist() for x in (path, lines, before_path, before, after_path, after))):
         near = [(len(os.path.commonprefix([own, p])), x) for p, x in zip(others[::2], others[1::2]) if p is not None]
-        shared = shared_lines(text, max(near, key=lambda x: x[0])[1]) if near else ()
+        shared: set[int] = set()
+        for _, other in sorted(near, key=lambda x: -x[0]):
+            found = shared_lines(text, other)
+            if len(found) < min(len(text), len(other)):
+                shared = found
+                break
         out.append("\n".join(line for i, line in enumerate(text) if i not in shared))
     return pa.array(out, pa.string())
 
@@ -184,8 +192,13 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     sure = named.where("vouched IS NOT NULL").select("key", "url", F.col("vouched").alias("text"))
     host, path = F.regexp_extract("url", r"^\w*:?/*([^/?#]*)", 1), F.regexp_extract("url", r"^\w*:?/*[^/?#]*(.*)$", 1)
     loose = named.select("key", "url", F.lower(host).alias("host"), path.alias("path"), "loose", F.col("vouched").isNull().alias("open"))
-    paired = with_neighbours(loose, ["host", "path"], ["host", "path", "loose"])
+    loose = loose.withColumn("lines", F.xxhash64("loose"))
+    # copies count as one page, so that they aren't each other's neighbours
+    distinct = loose.groupBy("host", "lines").agg(F.min("path").alias("path"), F.first("loose").alias("loose"), F.max("open").alias("open"))
+    paired = with_neighbours(distinct, ["host", "path"], ["host", "path", "loose"])
     near = lambda side, field: F.when(F.col(f"{side}.host") == F.col("host"), F.col(f"{side}.{field}"))
     text = F.arrow_udf(without_shared, "string")(F.coalesce("path", F.lit("")), "loose", near("before", "path"), near("before", "loose"), near("after", "path"), near("after", "loose"))
-    rest = paired.where("open").select("key", "url", text.alias("text"))
+    texts = paired.where("open").select(F.col("host").alias("of_host"), F.col("lines").alias("of_lines"), text.alias("text"))
+    same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("lines") == F.col("of_lines"))
+    rest = loose.where("open").select("key", "url", "host", "lines").join(texts, same).select("key", "url", "text")
     return sure.unionByName(rest).select(F.col("key").alias(key), F.col("url").alias(url), "text")

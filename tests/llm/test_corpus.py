@@ -74,6 +74,16 @@ def test_pages_without_an_article_lose_what_their_neighbour_has(spark):
     assert found[100] == "Top line\nalone\nImprint" and found[101] == "Top line\nno address\nImprint" and found[102] == "" and found[103] == "sure"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda text: f"<div>Top line</div><div>{text}</div><div>Imprint</div>"
+    rows = [(1, "http://h.example.org/a", page("one")), (2, "http://h.example.org/a?again", page("one")), (3, "http://h.example.org/b", page("two")),
+            (4, "http://h.example.org/b", page("two")), (5, "http://twins.example.org/a", page("one")), (6, "http://twins.example.org/a?print=1", page("one")),
+            (7, "http://print.example.org/a", page("one")), (8, "http://print.example.org/a?print=1", page("one") + "<div>Printed</div>")]
+    found = {r["page_id"]: r["text"] for r in html_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    whole = "Top line\none\nImprint"
+    assert found == {1: "one", 2: "one", 3: "two", 4: "two", 5: whole, 6: whole, 7: whole, 8: f"{whole}\nPrinted"}
+
+
 def test_toxicity_knows_misspellings(spark):
     """Words that stand for insults here are made up."""
     rng = random.Random(6)
