@@ -288,6 +288,17 @@ def encode_batch(texts: list[str | None], ranks_file: str) -> Iterator[tuple[lis
         yield given, *encode_texts(given, merger_of(ranks_file))
 
 
+def count(text: Column, ranks_file: str) -> Column:
+    """bigint: the number of tokens of each text; NULL has none."""
+
+    @F.arrow_udf("bigint")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(np.concatenate([np.empty(0, np.int64), *(sizes for *_, sizes in encode_batch(batch.to_pylist(), ranks_file))]), pa.int64())
+
+    return counted(text)
+
+
 def encode(documents: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """`documents` with `ids` and `offsets` (arrays of int) in place of the text: its
     tokens, and for each the character of the text at which its piece starts.

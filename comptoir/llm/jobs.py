@@ -32,7 +32,8 @@ def fold(key: str, folds: int) -> Column:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mix: every document for each time it is read, with its place."""
-    return mixing.mix(read(spark, data_dir, "documents")).select("doc_id", "source", "mix.*")
+    tokens = bpe.count(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return mixing.mix(read(spark, data_dir, "documents"), tokens=tokens).select("doc_id", "source", "mix.*")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

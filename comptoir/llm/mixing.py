@@ -13,6 +13,9 @@ one only as many as the source's budget still asks for. A document's `position`
 (0 to 1) orders the training stream so that any stretch of it has about the
 target weights.
 
+Tokens are those that the caller counts, by the tokenizer that the mix is for; words
+if it gives no counts, which are too few for text without spaces.
+
 A NULL source is a source of its own. Texts without tokens count as one token,
 so that every document is in the mix. Repeated rows each take part.
 """
@@ -24,6 +27,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.sources.storage import materialize
+
 #: Blocks per source. A source's budget is met to within one of its blocks.
 BLOCKS, MAX_REPEATS, SEED = 1024, 2.0, 17
 #: Up to so many sources the plan, a row of 40 bytes for each block, goes to every task.
@@ -70,16 +75,19 @@ def find_exponent(tokens: list[int], max_repeats: float | None = MAX_REPEATS, ta
     return high
 
 
-def plan(documents: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, source: str = "source", text: str = "text", seed: int = SEED) -> DataFrame:
+def plan(documents: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, source: str = "source", text: str = "text", seed: int = SEED, tokens: Column | None = None) -> DataFrame:
     """(source, block, repeats, weight, passes): how often each block of each
     source is read. Sources are listed on the driver, their blocks aren't."""
-    blocks = documents.groupBy(F.col(source).alias("source"), block_of(documents, seed).alias("block")).agg(F.sum(tokens_of(text)).alias("tokens"))
+    size = tokens_of(text) if tokens is None else F.greatest(tokens, F.lit(1)).cast("bigint")
+    sizes = documents.select(F.col(source).alias("source"), block_of(documents, seed).alias("block"), size.alias("tokens"))
+    # written, so that tokens are counted once
+    blocks = materialize(sizes.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), documents.sparkSession, "source-blocks")
     blocks = blocks.groupBy("source").agg(F.collect_list(F.struct("block", "tokens")).alias("blocks"), F.sum("tokens").alias("total"))
     totals = blocks.select("source", "total").collect()
-    tokens = [r["total"] for r in totals]
-    weights = weights_at(tokens, find_exponent(tokens, max_repeats, target_entropy)) if tokens else []
+    of_source = [r["total"] for r in totals]
+    weights = weights_at(of_source, find_exponent(of_source, max_repeats, target_entropy)) if of_source else []
     wanted = documents.sparkSession.createDataFrame(
-        [(r["source"], w, n) for r, w, n in zip(totals, weights, repeats(tokens, weights) if tokens else [])],
+        [(r["source"], w, n) for r, w, n in zip(totals, weights, repeats(of_source, weights) if of_source else [])],
         f"source {documents.schema[source].dataType.simpleString()}, weight double, passes double")
     dealt = blocks.join(wanted, blocks["source"].eqNullSafe(wanted["source"])).select(blocks["source"], "total", "weight", "passes", F.inline("blocks"))
     last = F.floor("passes")
@@ -95,10 +103,11 @@ def block_of(documents: DataFrame, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(*sorted(documents.columns), F.lit(seed)), F.lit(BLOCKS)).cast("int")
 
 
-def mix(documents: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, source: str = "source", text: str = "text", seed: int = SEED) -> DataFrame:
+def mix(documents: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, source: str = "source", text: str = "text", seed: int = SEED, tokens: Column | None = None) -> DataFrame:
     """Every document once for each time it is read, with `mix`: struct<pass int,
-    repeats int, weight double, position double>, which replaces a column of that name."""
-    chosen = plan(documents, max_repeats, target_entropy, source, text, seed)
+    repeats int, weight double, position double>, which replaces a column of that name.
+    `tokens` is the number of tokens of each document."""
+    chosen = plan(documents, max_repeats, target_entropy, source, text, seed, tokens)
     rows = documents.select(F.struct("*").alias("row"), F.col(source).alias("from"), block_of(documents, seed).alias("at"))
     passes = rows.join(chosen, F.col("from").eqNullSafe(F.col("source")) & (F.col("at") == F.col("block"))).withColumn(
         "pass", F.explode(F.sequence(F.lit(1), F.col("repeats"))))

@@ -38,7 +38,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of small sources and puts all in training order."""
-    return mixing.mix(docs).orderBy("mix.position").select(*docs.columns)
+    tokens = bpe.count(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return mixing.mix(docs, tokens=tokens).orderBy("mix.position").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

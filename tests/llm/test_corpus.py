@@ -5,6 +5,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ def test_mix_keeps_all_and_repeats_small_sources(spark):
     assert mixing.mix(frame.limit(0)).collect() == []
 
 
+def test_sources_without_spaces_weigh_by_their_tokens(spark, tmp_path):
+    """Both sources have as many tokens, so neither is repeated."""
+    pq.write_table(pa.table({"doc_id": range(400), "source": ["ja", "en"] * 200, "text": ["語彙と文法を学ぶ" * 20, "語彙と文法を学ぶ " * 20] * 200}), tmp_path / "documents.parquet")
+    weights = {r["source"]: r["weight"] for r in jobs.mixed_sources(spark, str(tmp_path)).collect()}
+    assert weights["ja"] == pytest.approx(0.5, abs=0.05)
+    assert jobs.mixed_sources(spark, str(tmp_path)).count() < 500
+
+
 def test_markup_tells_the_main_text():
     page = """<html><head><title>t</title></head><body><nav>menu</nav><div class="cookie-notice">ok?</div><article><header><h1>A &amp; B</h1></header>
     <p>one <b>two</b>three<br>four</p><aside>ad</aside><p>last<script>x</script></p><section class="comments"><p>first!</p></section></article><footer>f</footer>"""
