@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import bpe, html_text, katz, mixing, nearest, simhash, substrings, token_counts, toxicity
+from comptoir.llm import bpe, clusters, html_text, katz, lattice, mixing, nearest, simhash, substrings, token_counts, toxicity
 from comptoir.sources.tables import table_path
 
 TOXIC_FROM, TOKEN_LIMIT, NEIGHBOURS = 0.7, 2048, 5
@@ -96,3 +96,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest other vectors of every fiftieth one."""
     return nearest.search(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, NEIGHBOURS)
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, and how tight clusters are. Starting vectors are drawn by a hash of their id."""
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = clusters.cluster(read(spark, data_dir, "embeddings"), drawn)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of nearly equal vectors under the same label; the first of each is kept."""
+    return lattice.near_duplicates(read(spark, data_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
