@@ -97,41 +97,36 @@ def _effective_rollbacks(control: DataFrame) -> DataFrame:
     return folded.select("txn_id", F.inline("out"))
 
 
-def committed_transaction_changes(log: DataFrame) -> DataFrame:
-    """The tier changes that took effect: rows of committed transactions, before
-    their first end, not undone by a rollback_to."""
-    ends = (
-        log.where(F.col("action").isin(COMMIT, ROLLBACK))
-        .groupBy("txn_id")
-        .agg(F.min("log_seq").alias("end_seq"), F.min_by("action", "log_seq").alias("end_action"))
-        .where(F.col("end_action") == COMMIT)
-    )
-    live = log.join(ends, "txn_id", "inner").where(F.col("log_seq") < F.col("end_seq"))
-    changes = live.where(F.col("action") == CHANGE).select("log_seq", "txn_id", "patron_id", "requested_tier")
-    rollbacks = _effective_rollbacks(live.where(F.col("action").isin(SAVEPOINT, ROLLBACK_TO)))
+def _committed(log: DataFrame) -> DataFrame:
+    """The tier changes that took effect, with the instant of their commit.
 
-    # A change at p is undone when a later effective rollback targets a savepoint before p.
-    marks = changes.select("txn_id", "log_seq", F.lit(None).cast("bigint").alias("target_seq"), F.lit(True).alias("is_change")).unionByName(
-        rollbacks.select("txn_id", F.col("rollback_seq").alias("log_seq"), "target_seq", F.lit(False).alias("is_change"))
-    )
+    Changes pass through one shuffle, by transaction, together with the ends of
+    transactions and the rollbacks to a savepoint that took effect: the first end
+    must be a commit, and no such rollback may come after a change and go back to
+    before it. Only savepoints, rollbacks and ends are read a second time.
+    """
+    is_end = F.col("action").isin(COMMIT, ROLLBACK)
+    earlier = Window.partitionBy("txn_id").orderBy("log_seq").rowsBetween(Window.unboundedPreceding, -1)
+    control = log.where(F.col("action") != CHANGE).select("txn_id", "log_seq", "action", "savepoint")
+    control = control.withColumn("ended", F.count_if(is_end).over(earlier)).where(~is_end & (F.col("ended") == 0))
+    columns = ["log_seq", "txn_id", "patron_id", "requested_tier", "action", "logged_at"]
+    marks = log.where((F.col("action") == CHANGE) | is_end).select(*columns).unionByName(
+        _effective_rollbacks(control).select("txn_id", F.col("rollback_seq").alias("log_seq"), "target_seq"), allowMissingColumns=True)
     later = Window.partitionBy("txn_id").orderBy(F.col("log_seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    undone = (
-        marks.withColumn("min_target_after", F.min("target_seq").over(later))
-        .where(F.col("is_change") & (F.col("min_target_after") < F.col("log_seq")))
-        .select("log_seq")
+    first_end = F.min(F.when(is_end, F.struct("log_seq", "action", "logged_at"))).over(Window.partitionBy("txn_id"))
+    return (
+        marks.withColumn("back_to", F.min("target_seq").over(later))
+        .withColumn("end", first_end)
+        .where((F.col("action") == CHANGE) & (F.col("end.action") == COMMIT) & (F.col("log_seq") < F.col("end.log_seq")))
+        .where(F.col("back_to").isNull() | (F.col("back_to") > F.col("log_seq")))
+        .select("log_seq", "txn_id", "patron_id", "requested_tier", F.col("end.logged_at").alias("committed_at"))
     )
-    return changes.join(undone, "log_seq", "left_anti")
 
 
-def commit_times(log: DataFrame) -> DataFrame:
-    """(txn_id, committed_at): the logged time of each committed transaction's commit."""
-    return (
-        log.where(F.col("action").isin(COMMIT, ROLLBACK))
-        .groupBy("txn_id")
-        .agg(F.min_by(F.struct("action", "logged_at"), "log_seq").alias("end"))
-        .where(F.col("end.action") == COMMIT)
-        .select("txn_id", F.col("end.logged_at").alias("committed_at"))
-    )
+def committed_transaction_changes(log: DataFrame) -> DataFrame:
+    """The tier changes that took effect: rows of committed transactions, before
+    their first end, not undone by a rollback_to."""
+    return _committed(log).drop("committed_at")
 
 
 # ---------------------------------------------------------------- applying changes
@@ -157,36 +152,55 @@ def _applicable_changes(patrons: DataFrame, log: DataFrame) -> DataFrame:
     return committed_transaction_changes(log).join(known, "patron_id", "inner")
 
 
-def guard_tier_updates(patrons: DataFrame, log: DataFrame, committed_by=None) -> DataFrame:
-    """Each patron's tier after all committed changes, and how many were addressed to it.
+# What decides a patron's tier: the latest request that sets it (a valid tier or
+# NULL), and the latest invalid one.
+REQUESTS = "patron_id long, changes long, reset_seq long, reset_value string, invalid_seq long"
 
-    Only the latest resetting change and the latest invalid request matter, so
-    this is a plain aggregate per patron (no ordering of a patron's changes).
-    """
+
+def decisive_requests(changes: DataFrame) -> DataFrame:
+    """REQUESTS of committed changes: an aggregate per patron, without ordering."""
     wanted, resets, invalid = _request_kinds(F.col("requested_tier"))
-    changes = _applicable_changes(patrons, log)
-    if committed_by is not None:
-        in_force = commit_times(log).where(F.col("committed_at") <= F.lit(committed_by).cast("timestamp"))
-        changes = changes.join(in_force.select("txn_id"), "txn_id", "left_semi")
-    per_patron = (
-        changes
-        .groupBy("patron_id")
-        .agg(
-            F.count(F.lit(1)).alias("changes"),
-            F.max(F.when(resets, F.col("log_seq"))).alias("reset_seq"),
-            F.max_by(wanted, F.when(resets, F.col("log_seq"))).alias("reset_value"),
-            F.max(F.when(invalid, F.col("log_seq"))).alias("invalid_seq"),
-        )
+    return changes.groupBy("patron_id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.max(F.when(resets, F.col("log_seq"))).alias("reset_seq"),
+        F.max_by(wanted, F.when(resets, F.col("log_seq"))).alias("reset_value"),
+        F.max(F.when(invalid, F.col("log_seq"))).alias("invalid_seq"),
     )
-    start = normalize_tier(F.col("card_tier"))
+
+
+def merge_requests(requests: DataFrame) -> DataFrame:
+    """REQUESTS of several batches as one, whichever came first."""
+    return requests.groupBy("patron_id").agg(
+        F.sum("changes").alias("changes"), F.max("reset_seq").alias("reset_seq"),
+        F.max_by("reset_value", "reset_seq").alias("reset_value"), F.max("invalid_seq").alias("invalid_seq"))
+
+
+def _tier_after(start: Column) -> Column:
+    """The tier that the joined REQUESTS lead to from `start`."""
     invalid_after = F.coalesce(F.col("invalid_seq") > F.coalesce(F.col("reset_seq"), F.lit(-1)), F.lit(False))
-    return patrons.select("patron_id", "card_tier").join(per_patron, "patron_id", "left").select(
+    return _guard(start, F.col("reset_seq").isNotNull(), F.col("reset_value"), invalid_after)
+
+
+def guard_tier_updates(patrons: DataFrame, log: DataFrame, committed_by=None) -> DataFrame:
+    """Each patron's tier after all committed changes, or those committed by an
+    instant, and how many were addressed to it."""
+    changes = _committed(log)
+    if committed_by is not None:
+        changes = changes.where(F.col("committed_at") <= F.lit(committed_by).cast("timestamp"))
+    return patrons.select("patron_id", "card_tier").join(decisive_requests(changes), "patron_id", "left").select(
         "patron_id",
-        _guard(start, F.col("reset_seq").isNotNull(), F.col("reset_value"), invalid_after).alias("card_tier"),
+        _tier_after(normalize_tier(F.col("card_tier"))).alias("card_tier"),
         F.coalesce(F.col("changes"), F.lit(0)).cast("long").alias("changes"),
     )
 
 
+def tier_moves(patrons: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """(tier, delta) of the patrons in `after`, whose REQUESTS were as in `before`."""
+    start = patrons.join(after.select("patron_id"), "patron_id", "left_semi").select("patron_id", normalize_tier(F.col("card_tier")).alias("start"))
+    tier = lambda requests, delta: start.join(requests, "patron_id", "left").select(_tier_after(F.col("start")).alias("tier"), F.lit(delta).alias("delta"))
+    return tier(before, -1).unionByName(tier(after, 1)).where("tier is not null")
+
+
 def patron_tier_as_of(patrons: DataFrame, log: DataFrame, as_of) -> DataFrame:
     """Each patron's tier in force at the instant `as_of`: the guard applied to the
     changes of transactions committed at or before it, in log order."""

@@ -283,7 +283,7 @@ def receipt_totals_job(spark, data_dir):
 
 def create_invoices_job(spark, data_dir, out_dir=None):
     invoices = create_invoices(read_table(spark, data_dir, "purchases"))
-    return append_new(invoices, out_dir or fresh_dir(spark, "invoices"), ["purchase_id"])
+    return append_new(invoices, out_dir or fresh_dir(spark, "invoices"), ["purchase_id"], invoices.schema)
 
 
 def invoice_schedule_job(spark, data_dir):

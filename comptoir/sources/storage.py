@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -65,29 +66,34 @@ def _existing(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Append the rows whose keys the table does not hold yet, and return the table.
+def append_new(df: DataFrame, path: str, keys: list[str], schema: StructType | str) -> DataFrame:
+    """Append one row for each key that the table does not hold yet, and return the table.
 
-    Columns are matched by name; those of the table that `df` lacks become NULL.
-    Running the same append again adds nothing.
+    `schema` is the table's, whatever its first delivery holds. Columns are matched by
+    name; those that `df` lacks become NULL, and one that the table lacks is an error,
+    since its values would be lost. Running the same append again adds nothing.
     """
-    current = _existing(df.sparkSession, path)
-    if current is None:
-        return write_and_read(df, path)
-    new = df.join(current.select(*keys).distinct(), keys, "left_anti")
-    given = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in current.schema]
-    return write_and_read(new.select(*given), path, mode="append")
-
-
-def newest_partition(spark: SparkSession, root: str, column: str, below: float = float("inf")) -> int | None:
-    """The largest integer value under `below` of a `column=N` folder under `root` holding
+    spark = df.sparkSession
+    table = spark.createDataFrame([], schema)
+    if unknown := set(df.columns) - set(table.columns):
+        raise ValueError(f"columns that the table at {path} lacks: {sorted(unknown)}")
+    new = df.dropDuplicates(keys)
+    if _existing(spark, path) is not None:
+        new = new.join(spark.read.schema(table.schema).parquet(path).select(*keys).distinct(), keys, "left_anti")
+    given = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema]
+    write_table(new.select(*given), path, mode="append")
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def newest_partition(spark: SparkSession, root: str, column: str) -> int | None:
+    """The largest integer value of a `column=N` folder under `root` holding
     committed data files, read from the file listing (no data is scanned).
     None when the folder does not exist or holds no data yet."""
     table = _existing(spark, root)
     if table is None:
         return None
     pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
-    values = [int(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f)) and int(m.group(1)) < below]
+    values = [int(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f))]
     return max(values) if values else None
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from comptoir.functions.money import MONEY
 from comptoir.operators.counts import apply_count_deltas
 from comptoir.plans import billing, catalog, events, loyalty, quantities, sales
-from comptoir.plans.catalog import AUDIT_LABELS
-from comptoir.sources.storage import fresh_dir, materialize, newest_partition
+from comptoir.sources.storage import fresh_dir, materialize
 from comptoir.sources.tables import read_table, stream_table
-from comptoir.streaming import runner, stateful
+from comptoir.streaming import runner, transactions
+from comptoir.streaming.state import KeyedRows
 
 
 def _dirs(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
@@ -167,66 +167,100 @@ def stream_daily_store_revenue_job(spark, data_dir, out_dir=None, max_files=None
     return runner.read_latest_epoch(spark, path, _round_revenue(spark.createDataFrame([], revenue.schema)))
 
 
-# ---------------------------------------------------------------- per-key state
+# ---------------------------------------------------------------- rules that depend on earlier rows
+
+
+def _fold_stream(spark, stream: DataFrame, base: str, fold, like: str) -> DataFrame:
+    """Writes `fold(batch, epoch)` of each micro-batch to a folder of its own, which a
+    replayed one overwrites, and returns all that has been written."""
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        fold(batch, epoch_id).write.mode("overwrite").parquet(f"{base}/data/epoch={epoch_id:012d}")
+
+    runner.run_until_caught_up(stream.writeStream.outputMode("append").foreachBatch(store), f"{base}/_checkpoint")
+    empty = spark.createDataFrame([], like)
+    return runner.read_files(spark, f"{base}/data", empty).select(*empty.columns)
 
 
 def stream_article_audit_job(spark, data_dir, out_dir=None, max_files=None):
-    changes = stream_table(spark, data_dir, "article_changes", max_files)
-    audit = stateful.article_audit_stream(changes, read_table(spark, data_dir, "articles"), AUDIT_LABELS)
-    return _append_job(spark, audit, out_dir, "article_audit_stream")
+    """The old row of every streamed update or delete. Values of changed articles are
+    kept between micro-batches; other articles are as in the starting catalog."""
+    base = out_dir or fresh_dir(spark, "article_audit_stream")
+    values = "label string, price decimal(12,2), cost decimal(12,2)"
+    known = KeyedRows(spark, f"{base}/articles", f"article_id long, present boolean, {values}")
+    snapshot = read_table(spark, data_dir, "articles").select(*catalog.CATALOG_COLUMNS)
+
+    def audit(batch: DataFrame, epoch: int) -> DataFrame:
+        changes = materialize(batch, spark, "arrived_changes")
+        touched = changes.select("article_id").distinct()
+        changed = known.before(epoch).join(touched, "article_id", "left_semi")
+        untouched = snapshot.join(touched, "article_id", "left_semi").join(changed, "article_id", "left_anti")
+        before = materialize(changed.where("present").drop("present").unionByName(untouched), spark, "articles_before")
+        after = catalog.merge_article_changes(before, changes).withColumn("present", F.lit(True))
+        known.store(epoch, touched.join(after, "article_id", "left").fillna(False, ["present"]))
+        return catalog.article_audit_log(before, changes)
+
+    changes = stream_table(spark, data_dir, "article_changes", max_files).dropDuplicates(["change_seq"])
+    return _fold_stream(spark, changes, base, audit, f"change_seq long, article_id long, {values}, event_type string, operation_at timestamp")
 
 
 def stream_cap_quantities_job(spark, data_dir, out_dir=None, max_files=None):
     """Stored quantities of arriving lines. Each micro-batch is folded like a whole
-    table, starting from the totals that the one before it left, so a popular
-    article is never gathered in one task. Lines and totals go to folders of the
-    epoch, which a replayed epoch overwrites; only the newest totals are needed."""
+    table, starting from the totals of its articles, so a popular article is never
+    gathered in one task."""
     base = out_dir or fresh_dir(spark, "capped_lines_stream")
-    lines = dedupe_lines_stream(spark, data_dir, max_files)
+    known = KeyedRows(spark, f"{base}/totals", "article_id long, total long")
 
-    def store(batch: DataFrame, epoch_id: int) -> None:
-        last = newest_partition(spark, f"{base}/totals", "epoch", below=epoch_id)
-        schema = "article_id long, total long"
-        before = spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(f"{base}/totals/epoch={last:012d}")
+    def cap(batch: DataFrame, epoch: int) -> DataFrame:
         arrived = materialize(batch, spark, "arrived_lines")
+        before = known.before(epoch).join(arrived.select("article_id").distinct(), "article_id", "left_semi")
         stored, totals = quantities.cap_arriving_lines(arrived, before)
-        stored.write.mode("overwrite").parquet(f"{base}/data/epoch={epoch_id:012d}")
-        totals.write.mode("overwrite").parquet(f"{base}/totals/epoch={epoch_id:012d}")
+        known.store(epoch, totals)
+        return stored
 
-    runner.run_until_caught_up(lines.writeStream.outputMode("append").foreachBatch(store), f"{base}/_checkpoint")
-    like = spark.createDataFrame([], "purchase_id long, line_no int, article_id long, requested int, stored int")
-    return runner.read_files(spark, f"{base}/data", like).select(*like.columns)
+    return _fold_stream(spark, dedupe_lines_stream(spark, data_dir, max_files), base, cap,
+                        "purchase_id long, line_no int, article_id long, requested int, stored int")
+
+
+COMMITTED = "log_seq long, txn_id long, patron_id long, requested_tier string"
 
 
 def stream_committed_changes_job(spark, data_dir, out_dir=None, max_files=None):
-    committed = stateful.committed_changes_stream(stream_table(spark, data_dir, "txn_log", max_files))
-    return _append_job(spark, committed, out_dir, "committed_changes_stream")
+    base = out_dir or fresh_dir(spark, "committed_changes_stream")
+    open_ones = transactions.OpenTransactions(spark, base)
+    release = lambda batch, epoch: transactions.release_committed(batch, epoch, open_ones)
+    return _fold_stream(spark, stream_table(spark, data_dir, "txn_log", max_files), base, release, COMMITTED)
 
 
 def stream_tier_counts_job(spark, data_dir, out_dir=None, max_files=None):
-    """Tier counts kept live from the statement log, in two chained queries.
-
-    The first releases committed changes (state per transaction) into a file
-    sink; the second streams that sink through the tier guard (state per
-    patron) and sums the +1/-1 moves per tier, added to the starting counts of
-    the patron table. Spark allows one such per-key state step per query, so
-    the committed-change sink is the hand-off between the two.
-    """
+    """Tier counts kept live from the statement log: committed changes move patrons
+    between tiers. Of each patron only the requests that decide the tier are kept."""
     base = out_dir or fresh_dir(spark, "tier_counts_stream")
     patrons = read_table(spark, data_dir, "patrons")
-    committed = stateful.committed_changes_stream(stream_table(spark, data_dir, "txn_log", max_files))
-    runner.append_to_files(committed, f"{base}/committed", f"{base}/_checkpoint_committed")
-
-    seed = materialize(loyalty.tier_counts(patrons), spark, "tier_counts_before")
-    if runner.read_files(spark, f"{base}/committed", committed).isEmpty():
-        return seed
-
-    released = spark.readStream.schema(committed.schema).parquet(f"{base}/committed")
-    moves = stateful.tier_moves_stream(released, patrons)
-    sums = moves.groupBy("tier").agg(F.sum("delta").alias("delta"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return apply_count_deltas(seed, batch, "tier", "clients")
-
-    runner.write_each_epoch(sums, f"{base}/counts", f"{base}/_checkpoint_counts", finish=finish)
-    return runner.read_latest_epoch(spark, f"{base}/counts", seed)
+    open_ones = transactions.OpenTransactions(spark, base)
+    decisive = KeyedRows(spark, f"{base}/requests", loyalty.REQUESTS)
+    counts = lambda epoch: f"{base}/counts/epoch={epoch:012d}"
+
+    def count(batch: DataFrame, epoch: int) -> DataFrame:
+        released = materialize(transactions.release_committed(batch, epoch, open_ones), spark, "released_changes")
+        new = loyalty.decisive_requests(released.join(patrons.select("patron_id"), "patron_id", "left_semi"))
+        before = decisive.before(epoch).join(released.select("patron_id").distinct(), "patron_id", "left_semi")
+        after = materialize(loyalty.merge_requests(before.unionByName(new)), spark, "decisive_requests")
+        deltas = loyalty.tier_moves(patrons, before, after)
+        decisive.store(epoch, after)
+        current = spark.read.schema("tier string, clients long").parquet(counts(epoch - 1)) if epoch else loyalty.tier_counts(patrons)
+        apply_count_deltas(current, deltas, "tier", "clients").write.mode("overwrite").parquet(counts(epoch))
+        return released
+
+    _fold_stream(spark, stream_table(spark, data_dir, "txn_log", max_files), base, count, COMMITTED)
+    return runner.read_latest_epoch(spark, f"{base}/counts", loyalty.tier_counts(patrons))
+
+
+def stream_stuck_transactions_job(spark, data_dir, out_dir=None, max_files=None, limit_minutes: float = 10):
+    """Transactions that stay open longer than `limit_minutes`, reported once each as
+    soon as the log, which comes in the order of its clock, has gone on beyond that."""
+    base = out_dir or fresh_dir(spark, "stuck_transactions_stream")
+    open_ones = transactions.OpenTransactions(spark, base)
+    report = lambda batch, epoch: transactions.report_stuck(batch, epoch, open_ones, limit_minutes)
+    return _fold_stream(spark, stream_table(spark, data_dir, "txn_log", max_files), base, report,
+                        "txn_id long, started_at timestamp, deadline timestamp, statements long, patrons long")

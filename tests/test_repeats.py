@@ -22,11 +22,16 @@ def test_appending_twice_adds_nothing(spark, odd_dir, tmp_path):
         assert again.count() == first > 0
 
 
-def test_append_takes_only_new_keys_and_fills_missing_columns(spark, tmp_path):
-    path = str(tmp_path / "table")
-    storage.append_new(spark.createDataFrame([(1, "a", 5)], "id int, name string, n int"), path, ["id"])
-    table = storage.append_new(spark.createDataFrame([("x", 1), ("b", 2)], "name string, id int"), path, ["id"])
-    assert sorted(map(tuple, table.collect())) == [(1, "a", 5), (2, "b", None)]
+def test_append_keeps_every_column_and_each_key_once(spark, tmp_path):
+    """The first delivery lacks a column; the second has another order and a repeat."""
+    path, schema = str(tmp_path / "table"), "id int, name string, n int"
+    storage.append_new(spark.createDataFrame([(1, "a"), (1, "a")], "id int, name string"), path, ["id"], schema)
+    storage.append_new(spark.createDataFrame([(7, 2, "b"), (7, 2, "b"), (9, 1, "x")], "n int, id int, name string"), path, ["id"], schema)
+    table = storage.append_new(spark.createDataFrame([(3,)], "id int"), path, ["id"], schema)
+    assert table.columns == ["id", "name", "n"]
+    assert sorted(map(tuple, table.collect())) == [(1, "a", None), (2, "b", 7), (3, None, None)]
+    with pytest.raises(ValueError, match="colour"):
+        storage.append_new(spark.createDataFrame([(4, "red")], "id int, colour string"), path, ["id"], schema)
 
 
 def test_one_step_when_the_mean_rounds_to_just_below_the_target(spark):
@@ -86,9 +91,10 @@ def test_streams_keep_instants_in_any_session_zone(spark, odd_dir, tmp_path):
 
 def test_lookups_by_key_equal_the_whole_report(spark, odd_dir):
     whole = customers.customer_activity(*customers._activity_inputs(spark, odd_dir)).collect()
-    ids = [r["patron_id"] for r in whole[:5]]
-    found = customers.patron_report_by_id_job(spark, odd_dir, [*ids, ids[0], -1]).collect()
-    assert sorted(found) == sorted(r for r in whole if r["patron_id"] in ids)
+    every = [r["patron_id"] for r in whole]
+    for ids in (every, every[::7]):
+        found = customers.patron_report_by_id_job(spark, odd_dir, [*ids, ids[0], -1]).collect()
+        assert sorted(found) == sorted(r for r in whole if r["patron_id"] in set(ids))
     visits = [r for r in read_table(spark, odd_dir, "interventions").where("tech_id IS NOT NULL AND started_at IS NOT NULL").limit(4).collect()]
     keys = [(r["tech_id"], r["started_at"]) for r in visits]
     bills = billing.bill_interventions(*billing._inputs(spark, odd_dir)).collect()
