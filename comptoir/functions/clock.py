@@ -17,7 +17,7 @@ _DAY_MICROS = 86_400_000_000
 _EPOCH = date(1970, 1, 1)
 
 
-def _wall_clock_micros(wall_clock: Column) -> Column:
+def wall_clock_micros(wall_clock: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp_ntz read as UTC."""
     days = F.datediff(wall_clock.cast("date"), F.lit(_EPOCH)).cast("long")
     of_day = (F.hour(wall_clock).cast("long") * 3600 + F.minute(wall_clock).cast("long") * 60) * 1_000_000 + (
@@ -28,7 +28,7 @@ def _wall_clock_micros(wall_clock: Column) -> Column:
 
 def utc_instant(wall_clock: Column) -> Column:
     """The instant at which a UTC wall-clock time (timestamp_ntz) occurs."""
-    return F.timestamp_micros(_wall_clock_micros(wall_clock))
+    return F.timestamp_micros(wall_clock_micros(wall_clock))
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -46,7 +46,7 @@ def _truncated_seconds(micros: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one wall-clock time (timestamp_ntz) to another, truncated."""
-    return _truncated_seconds(_wall_clock_micros(end) - _wall_clock_micros(start))
+    return _truncated_seconds(wall_clock_micros(end) - wall_clock_micros(start))
 
 
 def seconds_between_instants(start: Column, end: Column) -> Column:

@@ -26,7 +26,7 @@ from comptoir.functions.money import MONEY, format_duration, hours_from_seconds,
 from comptoir.functions.tiers import canonical_tier, normalize_tier
 from comptoir.operators.dedupe import distinct_by_key
 from comptoir.operators.validation import exists_in, first_failure
-from comptoir.sources.storage import fresh_dir, merge_into_partitions, write_and_read
+from comptoir.sources.storage import fresh_dir, merge_into_partitions, table_exists, write_and_read
 from comptoir.sources.tables import read_table
 
 # Price factor per loyalty tier (10%, 5% and 2% off), and the extra factor for
@@ -227,6 +227,28 @@ def ingest_interventions(interventions: DataFrame, technicians: DataFrame, patro
     return checked.select("intervention_id", "tech_id", "patron_id", "started_at", "ended_at", first_failure(checks))
 
 
+def rebill_corrected_interventions(interventions: DataFrame, corrections: DataFrame, technicians, job_roles, companies, patrons) -> DataFrame:
+    """New bills of visits whose end has arrived, moved or been withdrawn since they
+    were billed: the bill columns, was_open, previous_total and corrected_at.
+
+    The correction with the greatest correction_seq decides. Only visits whose end
+    really changes are billed, once with each end.
+    """
+    latest = corrections.groupBy("intervention_id").agg(F.max_by(F.struct("ended_at", "corrected_at"), "correction_seq").alias("new"))
+    changed = distinct_by_key(interventions, ["intervention_id"]).join(latest, "intervention_id").where(~F.col("ended_at").eqNullSafe(F.col("new.ended_at")))
+    statics = (technicians, job_roles, companies, patrons)
+    before = bill_interventions(changed, *statics).select("intervention_id", F.col("total").alias("previous_total"))
+    after = bill_interventions(changed.withColumn("ended_at", F.col("new.ended_at")), *statics)
+    why = changed.select("intervention_id", F.col("ended_at").isNull().alias("was_open"), F.col("new.corrected_at").alias("corrected_at"))
+    return after.join(before, "intervention_id").join(why, "intervention_id").select(*BILL_COLUMNS, "was_open", "previous_total", "corrected_at")
+
+
+def _merge_bills(spark: SparkSession, table_root: str, bills: DataFrame) -> DataFrame:
+    month = F.date_format(F.col("started_at"), "yyyyMM").cast("int")
+    table = merge_into_partitions(spark, table_root, bills.select(*BILL_COLUMNS, month.alias("bill_month")), "intervention_id", "bill_month")
+    return table.select(*BILL_COLUMNS)
+
+
 def upsert_bills(spark: SparkSession, table_root: str, interventions: DataFrame, technicians, job_roles, companies, patrons) -> DataFrame:
     """Bill a batch of arrived interventions and merge the bills into the bills
     table by intervention_id. Batches may overlap or be applied again after a
@@ -236,10 +258,7 @@ def upsert_bills(spark: SparkSession, table_root: str, interventions: DataFrame,
     changes for an intervention), so a batch rewrites only the months it
     touches, not the whole table.
     """
-    bills = bill_interventions(interventions, technicians, job_roles, companies, patrons)
-    bills = bills.withColumn("bill_month", F.date_format(F.col("started_at"), "yyyyMM").cast("int"))
-    table = merge_into_partitions(spark, table_root, bills, "intervention_id", "bill_month")
-    return table.select(*BILL_COLUMNS)
+    return _merge_bills(spark, table_root, bill_interventions(interventions, technicians, job_roles, companies, patrons))
 
 
 # ---------------------------------------------------------------- jobs
@@ -255,6 +274,20 @@ def bill_interventions_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_and_read(bills, out_dir or fresh_dir(spark, "bills"))
 
 
+def rebill_closed_interventions_job(spark: SparkSession, data_dir: str, bills_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+    """Write the correction feed and merge its bills into the bills table, which is
+    made from all visits as first delivered unless `bills_dir` holds it already.
+    Returns the feed. Running again leaves the same table."""
+    visits, *statics = _inputs(spark, data_dir)
+    corrections = read_table(spark, data_dir, "intervention_corrections")
+    feed = write_and_read(rebill_corrected_interventions(visits, corrections, *statics), feed_dir or fresh_dir(spark, "bill_corrections"))
+    table = bills_dir or fresh_dir(spark, "bills_table")
+    if not table_exists(spark, table):
+        upsert_bills(spark, table, visits, *statics)
+    _merge_bills(spark, table, feed)
+    return feed
+
+
 def ingest_interventions_job(spark: SparkSession, data_dir: str, clean_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Write accepted interventions to the clean table and the others, with their
     reason, to quarantine; return every row with its status."""
@@ -339,6 +372,19 @@ COMPANY_TOTALS_SQL = (
     "GROUP BY b.company_id, c.company_name"
 )
 
+# Reference SQL for bills after corrections: the bills query over visits with their
+# corrected ends, beside the one over visits as first delivered.
+REBILLED_SQL = (
+    "WITH latest AS (SELECT intervention_id, ended_at, corrected_at FROM intervention_corrections "
+    "QUALIFY row_number() OVER (PARTITION BY intervention_id ORDER BY correction_seq DESC) = 1), "
+    "first_bills AS (" + BILLS_SQL + "), "
+    "corrected AS (SELECT DISTINCT i.* REPLACE (l.ended_at AS ended_at) FROM interventions i JOIN latest l USING (intervention_id) "
+    "WHERE l.ended_at IS DISTINCT FROM i.ended_at), "
+    "new_bills AS (" + BILLS_SQL.replace("FROM interventions)", "FROM corrected)") + ") "
+    "SELECT n.*, o.duration_seconds IS NULL AS was_open, o.total AS previous_total, l.corrected_at "
+    "FROM new_bills n JOIN first_bills o USING (intervention_id) JOIN latest l USING (intervention_id)"
+)
+
 # Reference SQL for the bills with their base amount and normalized tier.
 PRICED_SQL = BILLS_SQL.replace(
     "FROM d\n",

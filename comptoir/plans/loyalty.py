@@ -388,3 +388,13 @@ TIER_AS_OF_SQL = (
     + _GUARD_WALK.format(filter="WHERE c.committed_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'")
     + " SELECT patron_id, tier AS card_tier, rn AS changes FROM patron_final"
 )
+
+
+# Reference SQL for transactions open for more than ten minutes.
+STUCK_TRANSACTIONS_SQL = """
+WITH s AS (SELECT txn_id, min(logged_at) AS started_at, min(logged_at) + INTERVAL 10 MINUTE AS deadline FROM txn_log GROUP BY 1)
+SELECT s.txn_id, s.started_at, s.deadline, count(*) AS statements, count(DISTINCT t.patron_id) AS patrons
+FROM s JOIN txn_log t ON t.txn_id = s.txn_id AND t.logged_at <= s.deadline
+WHERE s.deadline < (SELECT max(logged_at) FROM txn_log)
+GROUP BY ALL HAVING count(*) FILTER (t.action IN ('commit', 'rollback')) = 0
+"""

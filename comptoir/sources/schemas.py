@@ -42,6 +42,7 @@ _FIELDS = {
         ("company_id", _INT), ("hired_at", _NTZ),
     ],
     "interventions": [("intervention_id", _LONG), ("tech_id", _LONG), ("patron_id", _LONG), ("started_at", _NTZ), ("ended_at", _NTZ)],
+    "intervention_corrections": [("correction_seq", _LONG), ("intervention_id", _LONG), ("ended_at", _NTZ), ("corrected_at", _UTC)],
     "txn_log": [
         ("log_seq", _LONG), ("txn_id", _LONG), ("action", _TEXT), ("savepoint", _TEXT), ("patron_id", _LONG),
         ("requested_tier", _TEXT), ("logged_at", _UTC),
@@ -66,5 +67,6 @@ ROW_KEYS: dict[str, list[str]] = {
     "companies": ["company_id"],
     "technicians": ["tech_id"],
     "interventions": ["intervention_id"],
+    "intervention_corrections": ["correction_seq"],
     "txn_log": ["log_seq"],
 }

@@ -66,6 +66,10 @@ def _existing(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _existing(spark, path) is not None
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], schema: StructType | str) -> DataFrame:
     """Append one row for each key that the table does not hold yet, and return the table.
 
@@ -78,7 +82,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], schema: StructType | s
     if unknown := set(df.columns) - set(table.columns):
         raise ValueError(f"columns that the table at {path} lacks: {sorted(unknown)}")
     new = df.dropDuplicates(keys)
-    if _existing(spark, path) is not None:
+    if table_exists(spark, path):
         new = new.join(spark.read.schema(table.schema).parquet(path).select(*keys).distinct(), keys, "left_anti")
     given = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema]
     write_table(new.select(*given), path, mode="append")
@@ -107,18 +111,15 @@ def merge_into_partitions(spark: SparkSession, root: str, batch: DataFrame, key:
     those partitions (dynamic partition overwrite). Rerunning a batch, also
     after a stop half-way, gives the same table.
     """
-    incoming = batch.dropDuplicates([key])
+    incoming = materialize(batch.dropDuplicates([key]), spark, "merge-batch")
     current = _existing(spark, root)
     if current is None:
-        merged = incoming
-    else:
-        touched = incoming.select(partition).distinct()
-        affected = current.join(touched, partition, "left_semi")
-        merged = affected.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-    stage = fresh_dir(spark, "merge-stage")
-    merged.write.partitionBy(partition).parquet(stage)
+        incoming.write.partitionBy(partition).parquet(root)
+        return spark.read.schema(incoming.schema).parquet(root)
+    affected = current.join(incoming.select(partition).distinct(), partition, "left_semi")
+    merged = affected.join(incoming.select(key), key, "left_anti").unionByName(incoming)
     (
-        spark.read.schema(incoming.schema).parquet(stage)
+        materialize(merged, spark, "merge-stage")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "articles", "patrons", "purchases", "purchase_lines", "store_events", "registrations",
-    "article_changes", "job_roles", "companies", "technicians", "interventions", "txn_log",
+    "article_changes", "job_roles", "companies", "technicians", "interventions", "intervention_corrections", "txn_log",
 ]
 
 
