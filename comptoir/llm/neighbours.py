@@ -1,7 +1,8 @@
 """The rows next to each row in the order of a key, over a whole table.
 
-A window over the whole table would put it in one task. Here the key's range is
-cut into buckets, and each bucket borrows the rows just outside its ends.
+A window over the whole table would put it in one task. Here the range of keys, and
+of hashes of the rows that share one, is cut into buckets, and each bucket borrows
+the rows just outside its ends.
 """
 
 from __future__ import annotations
@@ -23,15 +24,16 @@ def with_neighbours(rows: DataFrame, key: list[str], carried: list[str], around:
     spark = rows.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rank = lambda values: tuple((v is not None, v) for v in values)
-    found = sorted(rank(r) for r in rows.select(*key).orderBy(F.xxhash64(*key)).limit(buckets * SAMPLED_KEYS).collect())
+    rows = rows.withColumn("_tie", F.xxhash64(*carried))
+    sampled = rows.select(*key, "_tie").sample(min(1.0, buckets * SAMPLED_KEYS / max(rows.count(), 1)), seed=5)
+    found = sorted(rank(r) for r in sampled.collect())
     cuts = sorted({found[i * len(found) // buckets] for i in range(1, buckets)}) if found else []
 
     @F.arrow_udf("int")
     def bucket(*columns: pa.Array) -> pa.Array:
         return pa.array([bisect_right(cuts, rank(v)) for v in zip(*(c.to_pylist() for c in columns))], pa.int32())
 
-    order = F.struct(*key, F.xxhash64(*carried).alias("tie"))
-    placed = rows.withColumns({"_order": order, "_bucket": bucket(*key)})
+    placed = rows.withColumns({"_order": F.struct(*key, F.col("_tie").alias("tie")), "_bucket": bucket(*key, "_tie")}).drop("_tie")
     ends = sorted((r["_bucket"], r["low"], r["high"]) for r in placed.groupBy("_bucket").agg(
         F.min("_order").alias("low"), F.max("_order").alias("high")).collect())  # a row for each bucket
     lent = []

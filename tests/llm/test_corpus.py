@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from comptoir.llm import html_text, jobs, katz, mixing, nearest, toxicity
+from comptoir.llm import bpe, html_text, jobs, katz, mixing, nearest, toxicity
+from comptoir.sources.storage import materialize
 from comptoir.sources.tables import table_path
 
 
@@ -48,17 +50,53 @@ def test_sources_without_spaces_weigh_by_their_tokens(spark, tmp_path):
     assert jobs.mixed_sources(spark, str(tmp_path)).count() < 500
 
 
+def texts(html):
+    """Lines that markup vouches for, without marks, and the others."""
+    own, loose = html_text.lines_of(html)
+    return own and [line for line, _ in own], loose
+
+
 def test_markup_tells_the_main_text():
     page = """<html><head><title>t</title></head><body><nav>menu</nav><div class="cookie-notice">ok?</div><article><header><h1>A &amp; B</h1></header>
     <p>one <b>two</b>three<br>four</p><aside>ad</aside><p>last<script>x</script></p><section class="comments"><p>first!</p></section></article><footer>f</footer>"""
-    assert html_text.lines_of(page)[0] == ["A & B", "one twothree four", "last"]
-    assert html_text.lines_of(None) == html_text.lines_of("") == (None, [])
+    assert texts(page)[0] == ["A & B", "one twothree four", "last"]
+    assert texts(None) == texts("") == (None, [])
 
 
 def test_names_of_the_layout_hide_no_article():
-    assert html_text.lines_of('<div class="container right-sidebar"><p>before</p><article><p>text</p></article></div>') == (["text"], ["before"])
-    assert html_text.lines_of('<article class="post comments-open"><p>text</p><div id="comments"><article>first!</article></div></article>')[0] == ["text"]
-    assert html_text.lines_of('<div class="nav-left"><main><p>text</p></main></div><div class="sidebar">links</div>') == (["text"], [])
+    assert texts('<div class="container right-sidebar"><p>before</p><article><p>text</p></article></div>')[0] == ["text"]
+    assert texts('<article class="post comments-open"><p>text</p><div id="comments"><article>first!</article></div></article>')[0] == ["text"]
+    assert texts('<div class="nav-left"><main><p>text</p></main></div><div class="sidebar">links</div>') == (["text"], [])
+
+
+def test_end_tags_may_be_left_out():
+    assert texts('<article><p class="comment">Note<p>real text<p>more</article>')[0] == ["real text", "more"]
+    assert texts('<article><ul><li class="ad">Buy<li>one<ul><li>deep</ul><li>two</ul><p>end</article>')[0] == ["one", "deep", "two", "end"]
+    assert texts("<article><table><tr><td class=ad>x<td>a<tr><td>b<p>c</table>d</article>")[0] == ["a", "b", "c", "d"]
+    assert texts("<article><span><div>one</span> two</div>three</article>after")[0] == ["one two", "three"]
+
+
+def test_the_longer_of_article_and_main_counts():
+    assert texts("<article>Teaser</article><main><p>The text itself</p></main>")[0] == ["The text itself"]
+    assert texts("<main><p>Short</p><article>The text itself</article></main>")[0] == ["The text itself"]
+
+
+def test_unclosed_tags_take_time_by_their_number():
+    for tag in ("<p>", "<b>", "<li>x", "<div>", "<p><b>"):
+        start = time.process_time()
+        html_text.lines_of("<article>" + tag * 40_000 + "text")
+        assert time.process_time() - start < 5
+
+
+def test_hints_count_where_the_neighbour_agrees(spark):
+    """Titles and prices stay; the same notice on every page goes, by comparison alone."""
+    page = lambda i: (f'<article><div class="entry-header"><h1>Title {i}</h1></div><p class="notice">We use cookies<p>Text {i}'
+                      f'<p class="share-price">{i} euros</p><p class="share">Tell your friends</p></article>')
+    rows = [(i, f"http://h.example.org/a/{i}", page(i)) for i in range(20)] + [(90, "http://alone.example.org/", page(90)), (91, None, page(91))]
+    found = {r["page_id"]: r["text"] for r in html_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert {i: found[i] for i in range(20)} == {i: f"Title {i}\nText {i}\n{i} euros" for i in range(20)}
+    assert found[90] == "Title 90\nWe use cookies\nText 90\n90 euros\nTell your friends" and found[91].startswith("Title 91\nWe use")
+    assert html_text.extract(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
@@ -183,20 +221,38 @@ def test_nearest_vectors_find_most_true_ones(spark):
     assert nearest.search(frame.limit(0), F.lit(True)).collect() == []
 
 
-def test_pipeline_keeps_columns_and_clean_documents(spark, odd_dir):
+def test_pipeline_keeps_columns_order_and_clean_documents(spark, odd_dir):
     documents = spark.read.parquet(table_path(odd_dir, "documents"))
     docs = documents
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, odd_dir)
         assert after.columns == documents.columns, name
-        docs = after.cache()
+        before, docs = docs, materialize(after, spark, name)
         assert docs.count() > 0
-    assert corpus_pipeline.run(spark, odd_dir).count() == docs.count()
+    tokens = corpus_pipeline.encode(spark, docs, odd_dir)
+    assert tokens.count() == docs.count()
+    mixed = mixing.mix(before, tokens=bpe.count(F.col("text"), jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    wanted = [r[0] for r in mixed.orderBy("mix.position").select("doc_id").collect()]
+    shuffled = materialize(tokens.select("doc_id", "position").repartition(3), spark, "shuffled")
+    assert [r[0] for r in shuffled.orderBy("position").collect()] == wanted
     toxic = spark.read.parquet(table_path(odd_dir, "labels")).where("toxic = 0").select("doc_id").distinct()
     kept = corpus_pipeline.drop_toxic(spark, documents, odd_dir)
     assert kept.join(toxic, "doc_id", "left_semi").count() >= 0.95 * documents.join(toxic, "doc_id", "left_semi").count()
 
 
+def test_pipeline_without_documents_or_labels(spark, odd_dir, tmp_path):
+    for name in ("documents", "labels"):
+        spark.read.parquet(table_path(odd_dir, name)).limit(0).write.parquet(table_path(str(tmp_path), name))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_kind_of_label_speaks_for_all(spark):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id int, text string")
+    for labels, kept in (([], 20), ([(i, 1) for i in range(9)], 0), ([(i, 0) for i in range(9)], 20)):
+        model = toxicity.learn(documents, spark.createDataFrame(labels, "doc_id int, toxic int"))
+        assert documents.where(toxicity.score(documents, model) < jobs.TOXIC_FROM).count() == kept
+
+
 def test_jobs_return_a_row_for_each_input_row(spark, odd_dir):
     count = spark.read.parquet(table_path(odd_dir, "documents")).count()
     for job in (jobs.encoded_documents, jobs.toxicity_scores, jobs.document_token_counts, jobs.text_likelihoods, jobs.near_duplicates, jobs.repeated_passages):
