@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 SAMPLED_KEYS = 50
 
 
-def with_neighbours(rows: DataFrame, key: list[str], carried: list[str], around: bool = False) -> DataFrame:
+def with_neighbours(rows: DataFrame, key: list[str], carried: list[str], around: bool = False, tie: list[str] | None = None) -> DataFrame:
     """`rows` with `before` and `after`: structs of the carried columns of the rows
     next to each by rising key, NULL at the ends, or with `around` from the other
-    end. NULL keys come first; ties are ordered by the carried columns' hash."""
+    end. NULL keys come first; ties are ordered by a hash of the carried columns, or of
+    those in `tie` where the carried ones are costly to make."""
     spark = rows.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rank = lambda values: tuple((v is not None, v) for v in values)
-    rows = rows.withColumn("_tie", F.xxhash64(*carried))
+    rows = rows.withColumn("_tie", F.xxhash64(*(tie or carried)))
     sampled = rows.select(*key, "_tie").sample(min(1.0, buckets * SAMPLED_KEYS / max(rows.count(), 1)), seed=5)
     found = sorted(rank(r) for r in sampled.collect())
     cuts = sorted({found[i * len(found) // buckets] for i in range(1, buckets)}) if found else []
