@@ -33,7 +33,7 @@ def month_close_adjustments(purchases: DataFrame, lines: DataFrame) -> DataFrame
     receipts = purchases.select("purchase_id", "store_id", F.coalesce("discount", F.lit(0).cast("decimal(3,2)")).alias("discount"), month_start(F.col("purchased_at")).alias("sale_month"))
     sold = distinct_lines(lines).where("unit_price is not null and quantity is not null").select("purchase_id", "recorded_at", line_amount().alias("amount"))
     closed_at = utc_instant(F.add_months("sale_month", 1).cast("timestamp_ntz"))
-    late, net = F.col("recorded_at") >= closed_at, F.col("amount") * (F.lit(1) - F.col("discount"))
+    late, net = F.coalesce(F.col("recorded_at") >= closed_at, F.lit(False)), F.col("amount") * (F.lit(1) - F.col("discount"))
     total = lambda which: round_money(F.coalesce(F.sum(F.when(which, net)), F.lit(0)))
     return sold.join(receipts, "purchase_id").groupBy("store_id", "sale_month").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"), total(~late).alias("booked"), total(late).alias("adjustment"))
