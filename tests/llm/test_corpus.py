@@ -42,6 +42,23 @@ def test_mix_keeps_all_and_repeats_small_sources(spark):
     assert mixing.mix(frame.limit(0)).collect() == []
 
 
+def test_passes_equal_their_closed_form(spark):
+    """A source of t tokens is read (largest / t) ** (1 - exponent) times, so the limit on
+    repeats, met by the smallest source, gives the exponent."""
+    sizes = {"a": 6000, "b": 1500, "c": 300}
+    rows = [(i, source, "w x y z") for source, n in sizes.items() for i in range(n)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id int, source string, text string"), max_repeats=4.0).select("source", "doc_id", "mix.*").collect()
+    power = math.log(4) / math.log(6000 / 300)
+    passes = {s: (6000 / n) ** power for s, n in sizes.items()}
+    budget = sum(passes[s] * n for s, n in sizes.items())
+    read = Counter((r["source"], r["doc_id"]) for r in found)
+    for s, n in sizes.items():
+        times = [read[s, i] for i in range(n)]
+        assert sum(times) == pytest.approx(passes[s] * n, rel=0.02)
+        assert set(times) <= {math.floor(passes[s] + 1e-6), math.ceil(passes[s] - 1e-6)}
+        assert {round(r["weight"], 6) for r in found if r["source"] == s} == {round(passes[s] * n / budget, 6)}
+
+
 def test_sources_without_spaces_weigh_by_their_tokens(spark, tmp_path):
     """Both sources have as many tokens, so neither is repeated."""
     pq.write_table(pa.table({"doc_id": range(400), "source": ["ja", "en"] * 200, "text": ["語彙と文法を学ぶ" * 20, "語彙と文法を学ぶ " * 20] * 200}), tmp_path / "documents.parquet")
