@@ -114,7 +114,7 @@ def merge_into_partitions(spark: SparkSession, root: str, batch: DataFrame, key:
     incoming = materialize(batch.dropDuplicates([key]), spark, "merge-batch")
     current = _existing(spark, root)
     if current is None:
-        incoming.write.partitionBy(partition).parquet(root)
+        incoming.write.mode("append").partitionBy(partition).parquet(root)  # an empty batch leaves a folder without rows
         return spark.read.schema(incoming.schema).parquet(root)
     affected = current.join(incoming.select(partition).distinct(), partition, "left_semi")
     merged = affected.join(incoming.select(key), key, "left_anti").unionByName(incoming)
