@@ -6,10 +6,9 @@ discounted by the client's loyalty tier and again if it started in April.
 Each step is rounded to cents, half away from zero, as the shop's procedure
 stores every intermediate amount in a 2-decimal column.
 
-Plan shape: the deduplicated interventions are the only large input. The two
-fixed dimension tables (8 roles, 30 companies) are broadcast; technicians and
-patrons grow with the data and are left to the planner, which broadcasts them
-only while their measured size is under the broadcast threshold and otherwise
+Plan shape: the deduplicated interventions are the only large input. All other
+tables are left to the planner, which broadcasts them only while their measured
+size is under the broadcast threshold (roles and companies always are) and otherwise
 shuffles both sides on the join key.
 """
 
@@ -70,8 +69,8 @@ def priced_interventions(
     """
     visits = distinct_by_key(interventions, ["intervention_id"])
     techs = technicians.select("tech_id", "role_id", "company_id")
-    roles = F.broadcast(job_roles.select("role_id", "hourly_rate"))
-    firms = F.broadcast(companies.select("company_id", "company_name", "multiplier"))
+    roles = job_roles.select("role_id", "hourly_rate")
+    firms = companies.select("company_id", "company_name", "multiplier")
     clients = patrons.select("patron_id", "last_name", "first_name", "card_tier")
 
     joined = (
@@ -141,7 +140,7 @@ def company_billing_totals(bills: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("company_id")
         .agg(F.count(F.lit(1)).alias("bills"), F.sum("total").cast(MONEY).alias("billed_total"))
     )
-    names = F.broadcast(companies.select("company_id", "company_name"))
+    names = companies.select("company_id", "company_name")
     return totals.join(names, "company_id", "left").select(
         "company_id", "company_name", "bills", "billed_total"
     )
