@@ -85,7 +85,9 @@ def stream_bill_interventions_job(spark, data_dir, out_dir=None, max_files=None)
 
 
 def ingest_lines_stream(spark, data_dir, max_files=None) -> DataFrame:
-    lines = dedupe_lines_stream(spark, data_dir, max_files)
+    """Arriving lines with their status. The batch rule drops repeats itself, so the
+    seen keys are kept in the state store once."""
+    lines = stream_table(spark, data_dir, "purchase_lines", max_files)
     statics = [read_table(spark, data_dir, n) for n in ("purchases", "articles", "article_changes")]
     return sales.ingest_purchase_lines(lines, *statics)
 
@@ -97,10 +99,9 @@ def stream_ingest_purchase_lines_job(spark, data_dir, out_dir=None, max_files=No
     stream = ingest_lines_stream(spark, data_dir, max_files)
 
     def route(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("status") == "accepted").drop("status").write.mode("overwrite").parquet(f"{base}/clean/epoch={epoch_id:012d}")
-        batch.where(F.col("status") != "accepted").write.mode("overwrite").parquet(f"{base}/quarantine/epoch={epoch_id:012d}")
-        batch.unpersist()
+        checked = materialize(batch, spark, "checked_lines")  # a persisted batch cannot be read after a sort-merge join
+        checked.where(F.col("status") == "accepted").drop("status").write.mode("overwrite").parquet(f"{base}/clean/epoch={epoch_id:012d}")
+        checked.where(F.col("status") != "accepted").write.mode("overwrite").parquet(f"{base}/quarantine/epoch={epoch_id:012d}")
 
     runner.run_until_caught_up(stream.writeStream.outputMode("append").foreachBatch(route), f"{base}/_checkpoint")
     columns = stream.columns

@@ -81,3 +81,14 @@ def test_stream_over_empty_source_returns_no_rows(spark, odd_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
     got = streams.stream_invoices_job(spark, src, out_dir=out)
     assert got.count() == 0 and "due_date" in got.columns
+
+
+def test_lines_are_ingested_when_receipts_are_too_many_to_broadcast(spark, small_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        got = sorted_rows(streams.stream_ingest_purchase_lines_job(spark, small_dir).collect())
+    finally:
+        spark.conf.set(limit, before)
+    assert got == sorted_rows(sales.ingest_purchase_lines_job(spark, small_dir).collect())
