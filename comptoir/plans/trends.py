@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.clock import utc_instant, wall_clock_micros
 from comptoir.functions.dates import month_start
 from comptoir.functions.money import MONEY, round_money
+from comptoir.operators.dealing import deal
 from comptoir.plans.sales import RECEIPT_TOTALS_SQL, distinct_lines, line_amount, receipt_totals
 from comptoir.sources.storage import materialize
 from comptoir.sources.tables import read_table, read_tables
@@ -42,13 +43,17 @@ def month_close_adjustments(purchases: DataFrame, lines: DataFrame) -> DataFrame
 def articles_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of articles that two or more receipts hold, and how far that exceeds chance.
 
-    `lines` is read twice. Pairs are made within a receipt, which is a till's few lines.
+    `lines` is read twice. Pairs are made within a receipt, which is a till's few lines,
+    and counted beforehand, so that they are dealt over enough tasks.
     """
-    held = lines.select("purchase_id", "article_id").repartition("purchase_id").distinct()
-    count = lines.agg(F.count_distinct("purchase_id")).first()[0]
+    held = deal(lines.select("purchase_id", "article_id"), ["purchase_id"]).distinct()
+    sizes = held.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("n"))
+    count, twice = sizes.agg(F.count("purchase_id"), F.sum(F.col("n") * (F.col("n") - 1))).first()
     per_article = held.groupBy("article_id").agg(F.count(F.lit(1)).alias("article_receipts"))
     other = held.select("purchase_id", F.col("article_id").alias("other_article_id"))
-    pairs = held.join(other, "purchase_id").where("article_id < other_article_id").groupBy("article_id", "other_article_id").agg(F.count(F.lit(1)).alias("receipts"))
+    pair = ["article_id", "other_article_id"]
+    met = held.join(other, "purchase_id").where("article_id < other_article_id").select(*pair)
+    pairs = deal(met, pair, (twice or 0) // 2).groupBy(*pair).agg(F.count(F.lit(1)).alias("receipts"))
     others = per_article.select(F.col("article_id").alias("other_article_id"), F.col("article_receipts").alias("other_receipts"))
     lift = F.col("receipts").cast("double") * count / (F.col("article_receipts").cast("double") * F.col("other_receipts"))
     return pairs.where("receipts >= 2").join(per_article, "article_id").join(others, "other_article_id").select(
@@ -118,7 +123,7 @@ def month_close_adjustments_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def articles_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    held = read_table(spark, data_dir, "purchase_lines").select("purchase_id", "article_id").distinct()
+    held = deal(read_table(spark, data_dir, "purchase_lines").select("purchase_id", "article_id"), ["purchase_id"]).distinct()
     return articles_bought_together(materialize(held, spark, "receipt-articles"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import re
 
 import duckdb
 
@@ -53,3 +54,9 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> int:
         missing = [r for r in want if r not in got_set][:3]
         raise AssertionError(f"rows differ; only in Spark: {extra}; only in SQL: {missing}")
     return len(got)
+
+
+def dealt_parts(frame) -> list[int]:
+    """The numbers of partitions that the plan of `frame` asks for itself."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]

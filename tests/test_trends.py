@@ -3,7 +3,9 @@
 from datetime import date, datetime
 from decimal import Decimal as D
 
+from comptoir.operators import dealing
 from comptoir.plans import privacy, trends, visits
+from tests.helpers import dealt_parts
 
 
 def at(text):
@@ -35,6 +37,14 @@ def test_pairs_need_two_receipts(spark):
     assert rows(trends.articles_bought_together(lines)) == [(10, 20, 2, 3, 2, 2 * 4 / 6)]
 
 
+def test_pairs_are_dealt_over_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_EACH", 10)
+    lines = spark.range(900).selectExpr("id div 3 purchase_id", "id % 3 article_id")
+    pairs = trends.articles_bought_together(lines)
+    assert min(dealt_parts(pairs)) == 90
+    assert rows(pairs) == [(a, b, 300, 300, 300, 1.0) for a, b in [(0, 1), (0, 2), (1, 2)]]
+
+
 def test_visits_that_touch_do_not_overlap(spark):
     times = [("09:00", "11:00"), ("10:00", "10:30"), ("10:45", "12:00"), ("12:00", "13:00"), ("12:30", "12:10"), ("12:40", None)]
     moment = lambda t: t and at(f"2023-05-02T{t}")
