@@ -15,6 +15,7 @@ from comptoir.functions.clock import seconds_between_instants, utc_instant
 from comptoir.functions.dates import invoice_due_date, last_saturday, month_start, monthly_periods
 from comptoir.functions.money import MONEY
 from comptoir.functions.sql_functions import register_date_functions
+from comptoir.operators.dealing import deal
 from comptoir.operators.dedupe import distinct_by_key
 from comptoir.operators.validation import exists_in, first_failure
 from comptoir.sources.storage import append_new, fresh_dir, write_and_read
@@ -212,10 +213,11 @@ def article_sales_summary(lines: DataFrame) -> DataFrame:
     """Units, revenue, receipts and first and last sale per article.
 
     The receipt count is a distinct count; Spark plans it as an aggregate on
-    (article, receipt) first, which spreads a best-selling article over tasks.
+    (article, receipt) first, and lines are dealt out by both, which spreads a
+    best-selling article over tasks.
     """
     return (
-        distinct_lines(lines)
+        deal(distinct_lines(lines), ["article_id", "purchase_id"], lines.count())
         .groupBy("article_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),

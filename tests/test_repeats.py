@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from comptoir.operators import dealing
 from comptoir.plans import billing, catalog, customers, quantities, sales
 from comptoir.sources import storage
 from comptoir.sources.schemas import SCHEMAS
 from comptoir.sources.tables import read_table
 from comptoir.streaming import jobs
+from tests.helpers import dealt_parts
 
 LINES = "purchase_id long, line_no int, patron_id long, purchased_at timestamp_ntz, article_id long, unit_price decimal(12,2), quantity int, recorded_at timestamp"
 
@@ -113,3 +115,15 @@ def test_a_cluster_needs_a_shared_folder(monkeypatch):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_dir(Session)
+
+
+def test_sales_are_dealt_over_more_tasks_when_there_are_more(spark, monkeypatch):
+    """300 receipts of two lines of one article, each line delivered twice."""
+    monkeypatch.setattr(dealing, "ROWS_EACH", 10)
+    day = "timestamp_ntz'2024-01-01' + make_dt_interval(cast(id div 4 as int))"
+    lines = spark.range(1200).selectExpr("id div 4 purchase_id", "cast(id % 2 as int) line_no", "7L article_id", f"{day} purchased_at",
+                                         "cast(1.5 as decimal(12,2)) unit_price", "2 quantity")
+    summary = sales.article_sales_summary(lines)
+    assert dealt_parts(summary) == [120, 120]
+    first = datetime.datetime(2024, 1, 1)
+    assert [tuple(r) for r in summary.collect()] == [(7, 600, 1200, Decimal("1800.00"), 300, first, first + datetime.timedelta(days=299))]
